@@ -1,0 +1,27 @@
+"""Small dimension handling: broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound under which a dimension is shipped to every task. Charts of
+# accounts, rule tables and bucket maps sit far below it; anything larger is
+# left to the planner (sort-merge join, or a runtime broadcast chosen by
+# adaptive execution from measured sizes).
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
+    the table turns out to be large.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def literal_table(spark, rows, schema) -> DataFrame:
+    """A small literal table (rules, maps); its size is fixed by the caller."""
+    return F.broadcast(spark.createDataFrame(rows, schema))
