@@ -82,12 +82,13 @@ DETAIL_TYPE = ("array<struct<entry_side:string,account_item_id:bigint,tax_code:b
                "amount:bigint,description:string>>")
 
 
-def voucher_rows(journal: DataFrame, chart: DataFrame, year: int) -> DataFrame:
-    """Group a year's normalised legs into vouchers with external account ids.
+def voucher_rows(journal: DataFrame, chart: DataFrame, year: int | None) -> DataFrame:
+    """Group a year's (or, with ``year=None``, every year's) normalised legs into vouchers.
 
     Adds ``unmapped`` (some leg has no external id) and the side totals.
     """
-    legs = normalize_negative_legs(journal.filter(F.col("fiscal_year") == year))
+    scoped = journal if year is None else journal.filter(F.col("fiscal_year") == year)
+    legs = normalize_negative_legs(scoped)
     dims = chart.select(F.col("account_name").alias("_acct"), "external_item_id",
                         F.col("tax_code").alias("_tax"))
     legs = legs.join(dims, legs["account_name"] == dims["_acct"], "left")
@@ -98,7 +99,7 @@ def voucher_rows(journal: DataFrame, chart: DataFrame, year: int) -> DataFrame:
         F.col("amount_jpy").alias("amount"),
         F.substring(F.col("description"), 1, 255).alias("description"))
     return legs.groupBy(*VOUCHER_KEY).agg(
-        F.lit(year).cast("bigint").alias("fiscal_year"),
+        (F.max("fiscal_year") if year is None else F.lit(year)).cast("bigint").alias("fiscal_year"),
         F.min("journal_date").alias("issue_date"),
         F.sort_array(F.collect_list(detail)).alias("details"),
         F.coalesce(F.sum(F.when(F.col("entry_side") == "debit", F.col("amount_jpy"))), F.lit(0))
@@ -147,3 +148,15 @@ def true_up(journal: DataFrame, targets: DataFrame, account: str = "inventory")
     out = cum.join(prev, ["seller_id", "fiscal_year"], "left")
     return out.select("seller_id", "fiscal_year", "target", "cumulative", "gap",
                       (F.col("gap") - F.coalesce("_prev_gap", F.lit(0))).cast("bigint").alias("entry"))
+
+
+def filed_balances(journal: DataFrame, chart: DataFrame) -> DataFrame:
+    """Balances per external account id as the filing ledger holds them.
+
+    Only vouchers that export (balanced and fully mapped) reach the filing
+    ledger, so this is what the other ledger shows after every export.
+    """
+    v = validate_vouchers(journal, chart, None).filter(F.col("status") == "written")
+    legs = v.select("seller_id", F.inline("details"))
+    return legs.groupBy("seller_id", F.col("account_item_id").alias("external_id")).agg(
+        F.sum(signed("entry_side", "amount")).cast("bigint").alias("balance"))
