@@ -110,14 +110,18 @@ NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.Do
 def profile(df: DataFrame, table_name: str, top_k: int = 5) -> DataFrame:
     """Per column: rows, filled, fill rate, distinct values, min, max, sum, mean and top values.
 
-    All column statistics come from one aggregate pass; value frequencies come
-    from one grouped count over (column, value) pairs of the text columns.
+    Counts, extremes, sums and means come from one aggregate pass. Distinct
+    counts and value frequencies come from one grouped count over
+    (column, value) pairs, combined map-side, instead of one distinct
+    aggregate per column (which Spark would run as a copy of the table per
+    column). Top values are kept for text and flag columns; the top-k filter
+    is applied per partition before the final ranking.
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for f in fields:
         c = F.col(f.name)
-        aggs += [F.count(c).alias(f"{f.name}__filled"), F.count_distinct(c).alias(f"{f.name}__distinct"),
+        aggs += [F.count(c).alias(f"{f.name}__filled"),
                  F.min(c).cast("string").alias(f"{f.name}__min"), F.max(c).cast("string").alias(f"{f.name}__max")]
         if isinstance(f.dataType, NUMERIC):
             aggs += [F.sum(c).cast("double").alias(f"{f.name}__sum"), F.avg(c).cast("double").alias(f"{f.name}__mean")]
@@ -126,20 +130,24 @@ def profile(df: DataFrame, table_name: str, top_k: int = 5) -> DataFrame:
     wide = df.agg(*aggs)
     stats = wide.select(F.lit(table_name).alias("table_name"), F.col("__rows").alias("rows"), F.inline(F.array(*[
         F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
-                 F.col(f"{f.name}__filled").alias("filled"), F.col(f"{f.name}__distinct").alias("distinct_values"),
+                 F.col(f"{f.name}__filled").alias("filled"),
                  F.col(f"{f.name}__min").alias("min_value"), F.col(f"{f.name}__max").alias("max_value"),
                  F.col(f"{f.name}__sum").alias("sum"), F.col(f"{f.name}__mean").alias("mean"))
         for f in fields])))
     stats = stats.withColumn("fill_rate", F.col("filled") / F.col("rows"))
-    text = [f.name for f in fields if isinstance(f.dataType, (T.StringType, T.BooleanType))]
+    text = {f.name for f in fields if isinstance(f.dataType, (T.StringType, T.BooleanType))}
+    pairs = df.select(F.inline(F.array(*[F.struct(F.lit(f.name).alias("column_name"),
+                                                  F.col(f.name).cast("string").alias("value"))
+                                         for f in fields])))
+    freq = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
+    distinct = freq.groupBy("column_name").agg(F.count("value").alias("distinct_values"))
+    stats = stats.join(distinct, "column_name", "left")
     if text:
-        pairs = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                                      F.col(c).cast("string").alias("value")) for c in text])))
-        freq = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
         w = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc_nulls_first())
-        top = (freq.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= top_k)
+        top = (freq.filter(F.col("column_name").isin(sorted(text)))
+               .withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= top_k)
                .groupBy("column_name").agg(F.sort_array(F.collect_list(F.struct(
-                   (-F.col("count")).alias("_neg"), F.col("value"), F.col("count")))).alias("_top")))
+                   F.col("_r"), F.col("value"), F.col("count")))).alias("_top")))
         top = top.select("column_name", F.transform("_top", lambda x: F.struct(x["value"].alias("value"),
                                                                              x["count"].alias("count")))
                          .alias("top_values"))
