@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_end, parse_text_date
 from ledgerloom.functions.money import foreign_to_yen
+from ledgerloom.operators.dims import broadcast_if_small
 from ledgerloom.operators.legs import account_by_id, account_by_name, resolve_accounts, two_legs
 from ledgerloom.schemas import JOURNAL_COLUMNS
 
@@ -207,22 +208,29 @@ CARD_PAYABLE = "card_payable"
 
 
 def apply_merchant_rules(card_lines: DataFrame, rules: DataFrame | None,
-                         feed: str = "card") -> DataFrame:
+                         feed: str = "card", by=()) -> DataFrame:
     """An ``EXACT`` merchant rule for this feed overrides the line's account and memo.
 
-    ``rules`` has ``source_table, match_type, match_value, account_id, memo``.
-    A matching rule sets ``account_id``; a rule memo is appended to the
+    ``rules`` has ``source_table, match_type, match_value, account_id, memo``
+    plus the ``by`` columns (a seller id, say) when rules differ per seller. A
+    matching rule sets ``account_id``; a rule memo is appended to the
     description as `` [memo]``. Lines without a rule keep their own values.
+    Rule tables are broadcast only when they are small.
     """
     if rules is None:
         return card_lines
+    by = list(by)
     exact = (rules.filter((F.col("match_type") == "EXACT") & (F.col("source_table") == feed))
-             .dropDuplicates(["match_value"])
-             .select(F.col("match_value").alias("_rule_merchant"),
+             .dropDuplicates(by + ["match_value"])
+             .select(*[F.col(b).alias(f"_rule_{b}") for b in by],
+                     F.col("match_value").alias("_rule_merchant"),
                      F.col("account_id").alias("_rule_account"),
                      F.col("memo").alias("_rule_memo")))
-    joined = card_lines.join(F.broadcast(exact),
-                             card_lines["merchant_name"] == exact["_rule_merchant"], "left")
+    exact = broadcast_if_small(exact)
+    cond = card_lines["merchant_name"] == exact["_rule_merchant"]
+    for b in by:
+        cond = cond & (card_lines[b] == exact[f"_rule_{b}"])
+    joined = card_lines.join(exact, cond, "left")
     base_desc = F.coalesce(F.col("merchant_name"), F.col("description"))
     return joined.select(
         *[c for c in card_lines.columns if c not in ("account_id", "description")],
@@ -233,6 +241,24 @@ def apply_merchant_rules(card_lines: DataFrame, rules: DataFrame | None,
         F.col("_rule_account").isNotNull().alias("rule_applied"))
 
 
+def learn_merchant_rules(card_lines: DataFrame, min_lines: int = 2, feed: str = "card") -> DataFrame:
+    """Exact merchant rules learned from lines already categorised, per seller.
+
+    A merchant gets a rule when at least ``min_lines`` of its categorised lines
+    share one account and no other account was used for it; the rule's memo
+    is NULL. The counts are combined map-side, so a very common merchant
+    costs one small row per task.
+    """
+    used = (card_lines.filter(F.col("merchant_name").isNotNull() & F.col("account_id").isNotNull())
+            .groupBy("seller_id", "merchant_name", "account_id").agg(F.count(F.lit(1)).alias("_n")))
+    per_merchant = used.groupBy("seller_id", "merchant_name").agg(
+        F.count(F.lit(1)).alias("_accounts"), F.sum("_n").alias("_lines"), F.min("account_id").alias("account_id"))
+    return per_merchant.filter((F.col("_accounts") == 1) & (F.col("_lines") >= min_lines)).select(
+        "seller_id", F.lit(feed).alias("source_table"), F.lit("EXACT").alias("match_type"),
+        F.col("merchant_name").alias("match_value"), "account_id", F.lit(None).cast("string").alias("memo"),
+        F.col("_lines").cast("bigint").alias("evidence_lines"))
+
+
 def post_card_lines(card_lines: DataFrame, chart: DataFrame) -> DataFrame:
     """Card charges debit the expense and credit the card payable; refunds reverse."""
     lines = card_lines.filter(

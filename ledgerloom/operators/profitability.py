@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import month_start, open_end
+from ledgerloom.functions.dates import month_start, open_end, parse_text_date
 from ledgerloom.functions.money import nonneg, safe_div
 from ledgerloom.operators.journal import distinct_lines
 from ledgerloom.operators.joins import month_overlap_join
@@ -207,3 +207,21 @@ def check_join_integrity(products: DataFrame, traffic: DataFrame, costs: DataFra
               .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
               .select("seller_id", F.lit("no_cost").alias("check"), "asin", "n"))
     return dup.unionByName(orphan).unionByName(nocost)
+
+
+def channel_sales_summary(reports: DataFrame) -> DataFrame:
+    """Count and total of second-channel sales by category, by marketplace, by month and overall.
+
+    ``reports`` has ``seller_id, sale_date, sale_category, marketplace,
+    total_amount_incl_tax``. One grouping-sets aggregate per seller;
+    ``level`` names the grouping and the other key columns are NULL.
+    """
+    dated = reports.withColumn("month", month_start(parse_text_date("sale_date")))
+    keys = ["sale_category", "marketplace", "month"]
+    grouped = dated.groupingSets([["seller_id", k] for k in keys] + [["seller_id"]], "seller_id", *keys)
+    out = grouped.agg(F.count(F.lit(1)).alias("sales_count"),
+                      F.sum("total_amount_incl_tax").cast("bigint").alias("total_amount"),
+                      *[F.grouping(k).alias(f"_g_{k}") for k in keys])
+    level = (F.when(F.col("_g_sale_category") == 0, "category").when(F.col("_g_marketplace") == 0, "marketplace")
+             .when(F.col("_g_month") == 0, "month").otherwise("overall"))
+    return out.select("seller_id", level.alias("level"), *keys, "sales_count", "total_amount")

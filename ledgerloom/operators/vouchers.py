@@ -160,3 +160,35 @@ def filed_balances(journal: DataFrame, chart: DataFrame) -> DataFrame:
     legs = v.select("seller_id", F.inline("details"))
     return legs.groupBy("seller_id", F.col("account_item_id").alias("external_id")).agg(
         F.sum(signed("entry_side", "amount")).cast("bigint").alias("balance"))
+
+
+def income_true_up(journal: DataFrame, chart: DataFrame, filed: DataFrame, is_adjustment,
+                   pl_account: str = "sundry_expense", offset_account: str = "owner_contribution") -> DataFrame:
+    """Year-end entry that makes net income equal the filed figure.
+
+    Net income is measured without the legs marked by ``is_adjustment`` (the
+    earlier true-up), so rerunning gives the same entry rather than stacking
+    corrections. ``filed``: ``seller_id, fiscal_year, filed_net_income``.
+    A positive ``entry`` raises income: debit ``offset_account``, credit
+    ``pl_account``; a negative one reverses. Zero posts nothing.
+    """
+    from ledgerloom.operators.statements import net_income
+
+    measured = net_income(journal.filter(~F.coalesce(is_adjustment, F.lit(False))), chart).select(
+        "seller_id", "fiscal_year", F.col("net_income").alias("measured_net_income"))
+    existing = net_income(journal.filter(F.coalesce(is_adjustment, F.lit(False))), chart).select(
+        "seller_id", "fiscal_year", F.col("net_income").alias("existing_adjustment"))
+    out = (filed.select("seller_id", F.col("fiscal_year").cast("bigint"),
+                        F.col("filed_net_income").cast("bigint"))
+           .join(measured, ["seller_id", "fiscal_year"], "left")
+           .join(existing, ["seller_id", "fiscal_year"], "left"))
+    measured_c = F.coalesce("measured_net_income", F.lit(0))
+    entry = (F.col("filed_net_income") - measured_c).cast("bigint")
+    return out.select(
+        "seller_id", "fiscal_year", "filed_net_income", measured_c.cast("bigint").alias("measured_net_income"),
+        F.coalesce("existing_adjustment", F.lit(0)).cast("bigint").alias("existing_adjustment"),
+        entry.alias("entry"),
+        F.make_date(F.col("fiscal_year").cast("int"), F.lit(12), F.lit(31)).alias("journal_date"),
+        F.when(entry > 0, F.lit(offset_account)).when(entry < 0, F.lit(pl_account)).alias("debit_account"),
+        F.when(entry > 0, F.lit(pl_account)).when(entry < 0, F.lit(offset_account)).alias("credit_account"),
+        F.abs(entry).alias("amount_jpy"))

@@ -7,6 +7,7 @@ DataFrame; ``build_journal`` also writes the journal as a snapshot.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.operators import inventory as inv
 from ledgerloom.operators import journal as jr
@@ -21,10 +22,14 @@ def inventory_values(feeds: Feeds) -> DataFrame:
     return inv.value_inventory(roll, feeds.products, feeds.cost_history)
 
 
-def journal_parts(feeds: Feeds, bank_keep: dict | None = None) -> dict:
-    """The posted legs of every feed, keyed by feed."""
+def journal_parts(feeds: Feeds, bank_keep: dict | None = None, basis: str = "deposit") -> dict:
+    """The posted legs of every feed, keyed by feed.
+
+    ``basis`` books settlements on their deposit date (``deposit``) or on the
+    end of their period (``period_end``).
+    """
     return {
-        "settlement": jr.post_settlements(jr.summarize_settlements(feeds.settlement_lines)),
+        "settlement": jr.post_settlements(jr.summarize_settlements(feeds.settlement_lines, basis=basis)),
         "bank": jr.post_bank_lines(feeds.bank_lines, feeds.chart, bank_keep),
         "card": jr.post_card_lines(feeds.card_lines, feeds.chart),
         "agency": jr.post_agency_lines(feeds.agency_lines, feeds.chart),
@@ -33,9 +38,9 @@ def journal_parts(feeds: Feeds, bank_keep: dict | None = None) -> dict:
     }
 
 
-def journal_from_feeds(feeds: Feeds) -> DataFrame:
+def journal_from_feeds(feeds: Feeds, basis: str = "deposit") -> DataFrame:
     """The whole journal as one lazy plan: one scan per feed, unioned."""
-    return jr.union_journal(journal_parts(feeds).values())
+    return jr.union_journal(journal_parts(feeds, basis=basis).values())
 
 
 def journal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +99,17 @@ def build_journal(spark: SparkSession, data_dir: str, out_dir: str | None = None
     written = conform(read_snapshot(spark, table), JOURNAL, "journal")
     publish_views({"journal": written})
     return written
+
+
+def apply_merchant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categorise card lines from exact merchant rules learned from the seller's own history.
+
+    Returns every card line with its account after the rules, whether a rule
+    applied, and the account it carried before.
+    """
+    cards = Feeds(spark, data_dir).card_lines
+    rules = jr.learn_merchant_rules(cards)
+    out = jr.apply_merchant_rules(cards.withColumnRenamed("account_id", "_before").withColumn(
+        "account_id", F.col("_before")), rules, by=["seller_id"])
+    return out.select("id", "seller_id", "merchant_name", F.col("_before").alias("account_id_before"),
+                      "account_id", "rule_applied", "description")

@@ -167,3 +167,29 @@ def true_up_balance(spark: SparkSession, data_dir: str) -> DataFrame:
         "seller_id", F.year("month").cast("bigint").alias("fiscal_year"),
         F.col("inventory_value").alias("target"))
     return vo.true_up(journal, targets, "inventory")
+
+
+# Manual entries whose description starts with this text are year-end
+# adjustments that bring net income to the filed figure ("year-end adjustment").
+INCOME_ADJUSTMENT_PREFIX = "年末調整"
+
+
+def income_true_up(spark: SparkSession, data_dir: str, last_closed_year: int = 2024,
+                   filed: DataFrame | None = None) -> DataFrame:
+    """Entries that make each closed year's net income equal its filed figure.
+
+    ``filed`` holds ``seller_id, fiscal_year, filed_net_income``. When it is
+    not given, the filed figures are those of the books as they were kept
+    before settlements moved to deposit-date booking: the same journal with
+    settlements booked at period end. Net income is measured without the
+    existing year-end adjustment entries, so the result is the entry those
+    adjustments should hold.
+    """
+    feeds, journal = _ctx(spark, data_dir)
+    if filed is None:
+        before = st.net_income(journal_from_feeds(feeds, basis="period_end"), feeds.chart)
+        filed = before.filter(F.col("fiscal_year") <= last_closed_year).select(
+            "seller_id", "fiscal_year", F.col("net_income").alias("filed_net_income"))
+    is_adjustment = (F.col("source_table") == "manual") & F.col("description").startswith(
+        INCOME_ADJUSTMENT_PREFIX)
+    return vo.income_true_up(journal, feeds.chart, filed, is_adjustment)

@@ -112,3 +112,31 @@ def publish_views(frames: dict) -> None:
     """Register DataFrames as named temporary views for ad-hoc SQL."""
     for name, df in frames.items():
         df.createOrReplaceTempView(name)
+
+
+class KeyColumnSkipped(ValueError):
+    """A skip list named a key column (the first column or one ending in ``_id``)."""
+
+
+def sync_snapshots(spark: SparkSession, frames: dict, root: str) -> DataFrame:
+    """Full-replace copies of several tables under ``root``.
+
+    ``frames`` maps a target name to ``(DataFrame, columns to skip)``. Every
+    skip list is checked before anything is written. Each table is written as
+    a new committed version, then counted back from what was written, so the
+    report states what readers of the copy will see.
+    """
+    plans = []
+    for name, (df, skip) in frames.items():
+        keys = [c for i, c in enumerate(df.columns) if i == 0 or c.endswith("_id")]
+        bad = [c for c in skip if c in keys]
+        if bad:
+            raise KeyColumnSkipped(f"{name}: key columns may not be skipped: {bad}")
+        plans.append((name, df.drop(*skip)))
+    rows = []
+    for name, df in plans:
+        path = f"{root}/{name}"
+        write_snapshot(df, path)
+        written = read_snapshot(spark, path)
+        rows.append((name, written.count(), len(written.columns)))
+    return spark.createDataFrame(rows, "table_name string, rows_written bigint, columns_written int")

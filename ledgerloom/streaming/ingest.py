@@ -61,7 +61,7 @@ def _fingerprint(*frames: DataFrame) -> DataFrame:
     parts = []
     for i, df in enumerate(frames):
         parts.append(df.agg(F.count(F.lit(1)).alias("n"),
-                            F.sum(F.xxhash64(*df.columns)).cast("string").alias("h"))
+                            F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).cast("string").alias("h"))
                      .select(F.lit(i).alias("input"), "n", "h"))
     out = parts[0]
     for p in parts[1:]:
