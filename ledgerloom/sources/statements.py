@@ -112,3 +112,89 @@ def read_card_statements(spark: SparkSession, path: str) -> DataFrame:
         billing.alias("billing_month"), date.alias("usage_date"), F.trim(merchant).alias("merchant_name"),
         _int(amount).alias("amount"))
     return out.filter(F.col("amount").isNotNull())
+
+
+# A charge line in extracted card statement page text: usage date, shop,
+# cardholder "本人" (self, optionally starred), "1回払い" (one payment) and the
+# amount with thousands separators, followed by further columns.
+STATEMENT_LINE = r"^(\d{4}/\d{2}/\d{2})\s+(.+?)\s+本人\*?\s+1回払い\s+([\d,]+)\s+"
+# Statement period in the file name (statement_YYYYMM) or folder (statement=YYYYMM).
+STATEMENT_PERIOD = r"statement[_=](\d{6})"
+
+
+def read_statement_text(spark: SparkSession, path: str, since: str | None = None) -> DataFrame:
+    """Date, shop and amount of every charge line in extracted statement page text.
+
+    Text files hold the pages' lines; each line is matched on its own, and
+    the statement period comes from ``statement_YYYYMM`` in the file name.
+    Lines dated before ``since`` (a statement can repeat the previous year's
+    last days) are dropped. A ``seller_id=<n>`` folder gives the seller.
+    """
+    lines = spark.read.text(path).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
+    hit = lines.filter(F.col("line").rlike(STATEMENT_LINE))
+    date = F.to_date(F.regexp_extract("line", STATEMENT_LINE, 1), "yyyy/MM/dd")
+    out = hit.select(
+        F.nullif(F.regexp_extract("file", r"seller_id=([0-9]+)", 1), F.lit("")).cast("bigint").alias("seller_id"),
+        F.nullif(F.regexp_extract("file", STATEMENT_PERIOD, 1), F.lit("")).alias("period"),
+        date.alias("usage_date"),
+        F.trim(F.regexp_extract("line", STATEMENT_LINE, 2)).alias("shop"),
+        F.regexp_replace(F.regexp_extract("line", STATEMENT_LINE, 3), ",", "").cast("bigint").alias("amount"))
+    if since is not None:
+        out = out.filter(F.col("usage_date") >= F.to_date(F.lit(since)))
+    return out
+
+
+# General-ledger export header of the other ledger (Shift-JIS): entry number,
+# entry date, account, sub-account, counter account, description, debit
+# amount and credit amount.
+LEDGER_NO, LEDGER_DATE, LEDGER_ACCOUNT, LEDGER_SUB = "取引No", "取引日", "勘定科目", "補助科目"
+LEDGER_COUNTER, LEDGER_MEMO, LEDGER_DEBIT, LEDGER_CREDIT = "相手勘定科目", "摘要", "借方金額", "貸方金額"
+# Words in a debit's description that mark a card payment rather than a refund
+# ("payment", "card").
+PAYMENT_WORDS = ["支払", "カード"]
+
+
+def read_external_ledger(spark: SparkSession, path: str, account: str | None = None,
+                         card_types: dict | None = None) -> DataFrame:
+    """Another ledger's general-ledger export (Shift-JIS) to one row per positive debit or credit.
+
+    Amounts lose their thousands separators; a row with both a debit and a
+    credit gives two legs. ``account`` keeps one main account (the card
+    payable, say). ``card_types`` maps a card type to words of its
+    sub-account; the first type whose word appears wins, else ``other``.
+    A credit is a ``charge``; a debit whose description holds a payment word
+    is a ``payment``, any other debit a ``refund``.
+    """
+    raw = spark.read.options(header="true", encoding=CP932, ignoreLeadingWhiteSpace="false",
+                             ignoreTrailingWhiteSpace="false").csv(path)
+    missing = [c for c in (LEDGER_DATE, LEDGER_ACCOUNT, LEDGER_SUB, LEDGER_MEMO, LEDGER_DEBIT, LEDGER_CREDIT)
+               if c not in raw.columns]
+    if missing:
+        raise ValueError(f"ledger export lacks columns {missing}")
+    rows = raw.filter(F.col(LEDGER_DATE).rlike(r"^\d{4}/\d{1,2}/\d{1,2}$"))
+    if account is not None:
+        rows = rows.filter(F.trim(F.col(LEDGER_ACCOUNT)) == F.lit(account))
+    card = F.lit("other")
+    for kind, words in reversed(list((card_types or {}).items())):
+        hit = F.lit(False)
+        for w in words:
+            hit = hit | F.coalesce(F.col(LEDGER_SUB).contains(w), F.lit(False))
+        card = F.when(hit, F.lit(kind)).otherwise(card)
+    is_payment = F.lit(False)
+    for w in PAYMENT_WORDS:
+        is_payment = is_payment | F.coalesce(F.col(LEDGER_MEMO).contains(w), F.lit(False))
+    legs = F.filter(F.array(
+        F.struct(F.lit("credit").alias("side"), _int(LEDGER_CREDIT).alias("amount"), F.lit("charge").alias("kind")),
+        F.struct(F.lit("debit").alias("side"), _int(LEDGER_DEBIT).alias("amount"),
+                 F.when(is_payment, "payment").otherwise("refund").alias("kind"))),
+        lambda leg: leg["amount"] > 0)
+    seller = F.col("seller_id").cast("bigint") if "seller_id" in raw.columns else F.lit(None).cast("bigint")
+    out = rows.select(
+        seller.alias("seller_id"),
+        F.col(LEDGER_NO).alias("entry_no") if LEDGER_NO in raw.columns else F.lit(None).cast("string").alias("entry_no"),
+        F.to_date(F.regexp_replace(LEDGER_DATE, "/", "-"), "yyyy-M-d").alias("entry_date"),
+        F.trim(F.col(LEDGER_ACCOUNT)).alias("account"), F.trim(F.col(LEDGER_SUB)).alias("sub_account"),
+        F.col(LEDGER_COUNTER).alias("counter_account") if LEDGER_COUNTER in raw.columns
+        else F.lit(None).cast("string").alias("counter_account"),
+        F.col(LEDGER_MEMO).alias("description"), card.alias("card_type"), F.inline(legs))
+    return out

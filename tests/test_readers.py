@@ -77,3 +77,33 @@ def test_inventory_events_bom_bad_dates_and_blank_quantity(spark, tmp_path):
         (dt.date(2024, 1, 15), "SKU-1 ", 10, None, 7),
         (dt.date(2024, 2, 1), "SKU-1 ", 0, "D", 7),
     ]
+
+
+def test_statement_text_lines_and_cut_off(spark, tmp_path):
+    page = ("カードご利用明細書\n"
+            "利用日 利用店名 利用者 支払方法 利用金額\n"
+            "2024/12/30 OLD SHOP 本人 1回払い 500 500\n"
+            "2025/01/04 BOOK STORE  TOKYO 本人* 1回払い 12,345 12,345 \n"
+            "2025/01/05 文具店 家族 1回払い 800 800\n"
+            "合計 13,645\n")
+    _write(str(tmp_path / "seller_id=2" / "statement_202502.txt"), page, "utf-8")
+    got = [(r["seller_id"], r["period"], r["usage_date"], r["shop"], r["amount"])
+           for r in st.read_statement_text(spark, str(tmp_path), since="2025-01-01").collect()]
+    assert got == [(2, "202502", dt.date(2025, 1, 4), "BOOK STORE  TOKYO", 12345)]
+
+
+def test_external_ledger_legs_card_types_and_payments(spark, tmp_path):
+    header = "取引No,取引日,勘定科目,補助科目,部門,相手勘定科目,税区分,インボイス,摘要,借方金額,貸方金額"
+    rows = ['1,2024/3/1,未払金,ビジネスカード,,消耗品費,,,"PENS, PAPER","","1,200"',
+            '2,2024/3/27,未払金,ビジネスカード,,普通預金,,,カード支払,"1,200",""',
+            '3,2024/3/28,未払金,個人カード,,消耗品費,,,返品,300,',
+            '4,2024/3/29,普通預金,,,売上高,,,別の科目,500,',
+            '5,not a date,未払金,ビジネスカード,,,,,bad,1,']
+    _write(str(tmp_path / "ledger.csv"), header + "\n" + "\n".join(rows) + "\n", "cp932")
+    got = sorted((r["entry_no"], r["entry_date"], r["card_type"], r["side"], r["amount"], r["kind"])
+                 for r in st.read_external_ledger(spark, str(tmp_path), account="未払金",
+                                                  card_types={"business": ["ビジネス"], "personal": ["個人"]})
+                 .collect())
+    assert got == [("1", dt.date(2024, 3, 1), "business", "credit", 1200, "charge"),
+                   ("2", dt.date(2024, 3, 27), "business", "debit", 1200, "payment"),
+                   ("3", dt.date(2024, 3, 28), "personal", "debit", 300, "refund")]
