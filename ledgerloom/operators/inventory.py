@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import BOOKS_END, month_end, month_start, parse_text_date
 from ledgerloom.functions.money import foreign_to_yen, round_yen
-from ledgerloom.operators.joins import covering_join, effective_join, previous_period
+from ledgerloom.operators.joins import covering_join, effective_join
 from ledgerloom.operators.legs import account_by_name, two_legs
 from ledgerloom.schemas import JOURNAL_COLUMNS
 
@@ -71,17 +71,20 @@ def roll_forward(events: DataFrame, books_end=BOOKS_END) -> DataFrame:
         F.sum("net_change").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         .cast("bigint").alias("ending_balance"),
         F.lead("month").over(w).alias("_next"))
-    moved = running.select(
-        *ITEM_KEYS, "month", (F.col("ending_balance") - F.col("net_change")).alias("starting_balance"),
-        "net_change", "ending_balance")
-    gap_from = F.add_months("month", 1)
+    # each month with movement is followed by its idle months while the balance is non-zero;
+    # one row expands to both, so the window result is used once
     gap_to = F.coalesce(F.add_months("_next", -1), last_month)
-    idle = (running.filter((F.col("ending_balance") != 0) & (gap_from <= gap_to))
-            .select(*ITEM_KEYS,
-                    F.explode(F.sequence(gap_from, gap_to, F.expr("interval 1 month"))).alias("month"),
-                    F.col("ending_balance").alias("starting_balance"),
-                    F.lit(0).cast("bigint").alias("net_change"), "ending_balance"))
-    out = moved.unionByName(idle)
+    span_end = F.when(F.col("ending_balance") != 0, gap_to).otherwise(F.col("month"))
+    expanded = running.select(
+        *ITEM_KEYS, "net_change", "ending_balance",
+        F.posexplode(F.sequence(F.col("month"), span_end, F.expr("interval 1 month"))).alias("_pos", "_month"))
+    idle = F.col("_pos") > 0
+    out = expanded.select(
+        *ITEM_KEYS, F.col("_month").alias("month"),
+        F.when(idle, F.col("ending_balance")).otherwise(F.col("ending_balance") - F.col("net_change"))
+        .cast("bigint").alias("starting_balance"),
+        F.when(idle, F.lit(0)).otherwise(F.col("net_change")).cast("bigint").alias("net_change"),
+        F.col("ending_balance").cast("bigint").alias("ending_balance"))
     return out.select("seller_id", "month", "fnsku", "asin", "msku", "disposition",
                       "starting_balance", "net_change", "ending_balance")
 
@@ -145,20 +148,23 @@ def shipment_cogs(movements: DataFrame, products: DataFrame, costs: DataFrame) -
 
 
 def periodic_cogs(values: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Opening + purchases - closing per month present in either input."""
-    months = values.select("seller_id", "month").unionByName(
-        purchases.select("seller_id", "month")).distinct()
-    v = values.select("seller_id", "month", F.col("inventory_value").alias("closing"))
-    opening = values.select("seller_id", F.add_months("month", 1).alias("month"),
-                            F.col("inventory_value").alias("opening"))
-    out = (months.join(v, ["seller_id", "month"], "left")
-           .join(opening, ["seller_id", "month"], "left")
-           .join(purchases, ["seller_id", "month"], "left"))
-    out = out.select(
+    """Opening + purchases - closing per month present in either input.
+
+    The opening is the previous calendar month's closing value, 0 when that
+    month has no value. Values and purchases are aligned once; the opening
+    comes from the previous aligned row when it is exactly one month earlier
+    (every month with a value is an aligned row).
+    """
+    v = values.select("seller_id", "month", F.col("inventory_value").alias("_closing"))
+    p = purchases.select("seller_id", "month", F.col("purchases").alias("_purchases"))
+    aligned = v.join(p, ["seller_id", "month"], "full")
+    w = Window.partitionBy("seller_id").orderBy("month")
+    hit = F.lag("month").over(w) == F.add_months(F.col("month"), -1)
+    out = aligned.select(
         "seller_id", "month",
-        F.coalesce("opening", F.lit(0)).cast("bigint").alias("opening"),
-        F.coalesce("purchases", F.lit(0)).cast("bigint").alias("purchases"),
-        F.coalesce("closing", F.lit(0)).cast("bigint").alias("closing"))
+        F.coalesce(F.when(hit, F.lag("_closing").over(w)), F.lit(0)).cast("bigint").alias("opening"),
+        F.coalesce("_purchases", F.lit(0)).cast("bigint").alias("purchases"),
+        F.coalesce("_closing", F.lit(0)).cast("bigint").alias("closing"))
     cogs = F.col("opening") + F.col("purchases") - F.col("closing")
     return out.withColumn("cogs", cogs.cast("bigint")).withColumn("postable", F.col("cogs") > 0)
 

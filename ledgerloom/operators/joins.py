@@ -6,7 +6,7 @@ hashes or sorts on the key and filters the (few) versions per key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_end, month_start, open_end
@@ -50,12 +50,16 @@ def month_overlap_join(facts: DataFrame, versions: DataFrame, on, month,
 def previous_period(df: DataFrame, keys, month: str, value: str, alias: str) -> DataFrame:
     """Attach the value of the previous calendar month (0 when that month is absent).
 
-    Written as an equi join on ``add_months(month, 1)``, not a disjunctive or
-    inequality join, so it stays a hash or sort-merge join.
+    ``df`` has one row per key and month. The previous row in month order is
+    taken with ``lag`` and kept only when it is exactly one month earlier, so
+    a gap gives 0 as a join on the previous month would, while ``df`` is
+    computed once instead of being joined to itself.
     """
-    prev = df.select(*keys, F.add_months(F.col(month), 1).alias(month), F.col(value).alias(alias))
-    out = df.join(prev, list(keys) + [month], "left")
-    return out.withColumn(alias, F.coalesce(F.col(alias), F.lit(0)).cast("bigint"))
+    w = Window.partitionBy(*keys).orderBy(month)
+    prev_month = F.lag(F.col(month)).over(w)
+    prev_value = F.lag(F.col(value)).over(w)
+    hit = prev_month == F.add_months(F.col(month), -1)
+    return df.withColumn(alias, F.when(hit, prev_value).otherwise(F.lit(0)).cast("bigint"))
 
 
 def align(left: DataFrame, right: DataFrame, keys, fill=0) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import month_end, parse_text_date
 from ledgerloom.functions.money import foreign_to_yen
 from ledgerloom.operators.dims import broadcast_if_small
+from ledgerloom.operators.joins import previous_period
 from ledgerloom.operators.legs import account_by_id, account_by_name, resolve_accounts, two_legs
 from ledgerloom.schemas import JOURNAL_COLUMNS
 
@@ -353,15 +354,10 @@ PURCHASES_ACCOUNT = "purchases"
 
 def inventory_change(values: DataFrame) -> DataFrame:
     """Monthly change in inventory value; a missing previous month counts as 0."""
-    prev = values.select(
-        "seller_id", F.add_months("month", 1).alias("month"),
-        F.col("inventory_value").alias("previous_value"))
-    joined = values.join(prev, ["seller_id", "month"], "left")
+    joined = previous_period(values, ["seller_id"], "month", "inventory_value", "previous_value")
     return joined.select(
-        "seller_id", "month", "inventory_value",
-        F.coalesce("previous_value", F.lit(0)).cast("bigint").alias("previous_value"),
-        (F.col("inventory_value") - F.coalesce("previous_value", F.lit(0))).cast("bigint")
-        .alias("change"))
+        "seller_id", "month", "inventory_value", "previous_value",
+        (F.col("inventory_value") - F.col("previous_value")).cast("bigint").alias("change"))
 
 
 def post_inventory_change(values: DataFrame) -> DataFrame:
