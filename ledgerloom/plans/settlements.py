@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import journal as jr
 from ledgerloom.operators import settlements as se
+from ledgerloom.session import checkpointed
 from ledgerloom.sources.tables import Feeds
 
 
@@ -41,7 +42,8 @@ def payload_to_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _balance(feeds: Feeds) -> DataFrame:
-    summary = jr.summarize_settlements(feeds.settlement_lines)
+    # one row per settlement, read by four branches: computed once
+    summary = checkpointed(jr.summarize_settlements(feeds.settlement_lines))
     movements = se.payload_to_statement(se.settlement_payload(summary, feeds.chart), feeds.chart)
     totals = summary.select("seller_id", "settlement_id", F.col("net_amount_check").alias("total"))
     return se.marketplace_running_balance(movements, feeds.bank_lines, totals)

@@ -89,3 +89,15 @@ def input_tag(path: str) -> str:
 def job_root(spark: SparkSession, job: str, data_dir: str) -> str:
     """Output folder of one job for one input folder."""
     return f"{output_root(spark)}/{job}/{input_tag(data_dir)}"
+
+
+def checkpointed(df):
+    """Compute ``df`` once into the checkpoint folder and cut its lineage.
+
+    For small aggregates that a job reads from many branches (one row per
+    seller and month, say): later stages read the stored rows instead of
+    recomputing the inputs, and a lost executor does not send the job back
+    to the source scans.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
