@@ -11,7 +11,7 @@ from ledgerloom.operators import corrections as co
 from ledgerloom.operators import settlements as se
 from ledgerloom.operators import vouchers as vo
 from ledgerloom.plans.journal import inventory_values, journal_from_feeds
-from ledgerloom.session import job_root
+from ledgerloom.session import checkpointed, job_root
 from ledgerloom.sources.sinks import read_snapshot, write_snapshot
 from ledgerloom.sources.tables import Feeds
 
@@ -96,10 +96,10 @@ def replace_generated_entries(spark: SparkSession, data_dir: str, out_dir: str |
     entries = f.manual_entries
     mark = F.col("description").startswith(TRUE_UP_MARK)
     base = entries.filter(~F.coalesce(mark, F.lit(False)))
-    values = inventory_values(f)
+    values = checkpointed(inventory_values(f))
     targets = values.filter(F.month("month") == 12).select(
         "seller_id", F.year("month").cast("bigint").alias("fiscal_year"), F.col("inventory_value").alias("target"))
-    journal = journal_from_feeds(f)
+    journal = journal_from_feeds(f, values=values)
     ups = vo.true_up(journal, targets).filter(F.col("entry") != 0)
     rows = ups.select(
         "seller_id", F.concat(F.col("fiscal_year").cast("string"), F.lit("-12-31")).alias("journal_date"),

@@ -22,11 +22,13 @@ def inventory_values(feeds: Feeds) -> DataFrame:
     return inv.value_inventory(roll, feeds.products, feeds.cost_history)
 
 
-def journal_parts(feeds: Feeds, bank_keep: dict | None = None, basis: str = "deposit") -> dict:
+def journal_parts(feeds: Feeds, bank_keep: dict | None = None, basis: str = "deposit",
+                  values: DataFrame | None = None) -> dict:
     """The posted legs of every feed, keyed by feed.
 
     ``basis`` books settlements on their deposit date (``deposit``) or on the
-    end of their period (``period_end``).
+    end of their period (``period_end``). ``values`` are month-end inventory
+    values already computed by the caller, if any.
     """
     return {
         "settlement": jr.post_settlements(jr.summarize_settlements(feeds.settlement_lines, basis=basis)),
@@ -34,13 +36,13 @@ def journal_parts(feeds: Feeds, bank_keep: dict | None = None, basis: str = "dep
         "card": jr.post_card_lines(feeds.card_lines, feeds.chart),
         "agency": jr.post_agency_lines(feeds.agency_lines, feeds.chart),
         "manual": jr.post_manual_entries(feeds.manual_entries, feeds.chart),
-        "inventory_adjustment": jr.post_inventory_change(inventory_values(feeds)),
+        "inventory_adjustment": jr.post_inventory_change(values if values is not None else inventory_values(feeds)),
     }
 
 
-def journal_from_feeds(feeds: Feeds, basis: str = "deposit") -> DataFrame:
+def journal_from_feeds(feeds: Feeds, basis: str = "deposit", values: DataFrame | None = None) -> DataFrame:
     """The whole journal as one lazy plan: one scan per feed, unioned."""
-    return jr.union_journal(journal_parts(feeds, basis=basis).values())
+    return jr.union_journal(journal_parts(feeds, basis=basis, values=values).values())
 
 
 def journal(spark: SparkSession, data_dir: str) -> DataFrame:

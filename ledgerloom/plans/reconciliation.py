@@ -12,7 +12,7 @@ from ledgerloom.operators import reconciliation as rc
 from ledgerloom.operators import statements as st
 from ledgerloom.operators import vouchers as vo
 from ledgerloom.plans.journal import journal_from_feeds
-from ledgerloom.session import job_root
+from ledgerloom.session import checkpointed, job_root
 from ledgerloom.sources.sinks import read_snapshot, write_snapshot
 from ledgerloom.sources.tables import Feeds
 
@@ -82,7 +82,8 @@ def explain_differences(spark: SparkSession, data_dir: str, tol: int = 500, k: i
 def reconcile_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Our trial balance against the filing ledger's balances after every year's export."""
     f = Feeds(spark, data_dir)
-    journal = journal_from_feeds(f)
+    # read by two branches: our trial balance and what the filing ledger holds
+    journal = checkpointed(journal_from_feeds(f))
     ours = st.trial_balance(journal)
     theirs = vo.filed_balances(journal, f.chart)
     mapping = f.chart.select("account_name", F.col("external_item_id").alias("external_id"))

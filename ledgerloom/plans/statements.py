@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import statements as st
 from ledgerloom.operators import vouchers as vo
 from ledgerloom.plans.journal import inventory_values, journal_from_feeds
-from ledgerloom.session import job_root
+from ledgerloom.session import checkpointed, job_root
 from ledgerloom.sources.sinks import read_snapshot, write_snapshot
 from ledgerloom.sources.tables import Feeds
 
@@ -161,8 +161,9 @@ def export_counts(status: DataFrame) -> DataFrame:
 
 def true_up_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inventory true-up against each year's December stock value."""
-    feeds, journal = _ctx(spark, data_dir)
-    values = inventory_values(feeds)
+    feeds = Feeds(spark, data_dir)
+    values = checkpointed(inventory_values(feeds))
+    journal = journal_from_feeds(feeds, values=values)
     targets = values.filter(F.month("month") == 12).select(
         "seller_id", F.year("month").cast("bigint").alias("fiscal_year"),
         F.col("inventory_value").alias("target"))
@@ -185,9 +186,12 @@ def income_true_up(spark: SparkSession, data_dir: str, last_closed_year: int = 2
     existing year-end adjustment entries, so the result is the entry those
     adjustments should hold.
     """
-    feeds, journal = _ctx(spark, data_dir)
+    feeds = Feeds(spark, data_dir)
+    values = checkpointed(inventory_values(feeds))
+    # read by two branches below: measured income and the existing adjustment
+    journal = checkpointed(journal_from_feeds(feeds, values=values))
     if filed is None:
-        before = st.net_income(journal_from_feeds(feeds, basis="period_end"), feeds.chart)
+        before = st.net_income(journal_from_feeds(feeds, basis="period_end", values=values), feeds.chart)
         filed = before.filter(F.col("fiscal_year") <= last_closed_year).select(
             "seller_id", "fiscal_year", F.col("net_income").alias("filed_net_income"))
     is_adjustment = (F.col("source_table") == "manual") & F.col("description").startswith(
