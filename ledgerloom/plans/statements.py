@@ -91,9 +91,15 @@ def top_pl_contributors(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     return st.top_pl_contributors(journal, feeds.chart, k)
 
 
-def clearing_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+def clearing_trace(spark: SparkSession, data_dir: str, account: str = "marketplace_receivable") -> DataFrame:
+    """Running balance of the marketplace receivable, flagging returns to zero and negatives.
+
+    The account's legs are stored once, since the two-level running balance
+    reads them twice (day totals and running sums within a day).
+    """
     _, journal = _ctx(spark, data_dir)
-    return st.clearing_trace(journal, "marketplace_receivable")
+    legs = checkpointed(journal.filter(F.col("account_name") == account))
+    return st.clearing_trace(legs, account)
 
 
 def check_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
