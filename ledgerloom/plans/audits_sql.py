@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the audit jobs."""
+"""Plain SQL (DuckDB dialect) for the audit jobs."""
 
 from ledgerloom.plans.journal_sql import text_date, yen
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the correction jobs."""
+"""Plain SQL (DuckDB dialect) for the correction jobs."""
 
 from ledgerloom.plans.journal_sql import text_date
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the inventory jobs."""
+"""Plain SQL (DuckDB dialect) for the inventory jobs."""
 
 from ledgerloom.plans.journal_sql import (INVENTORY_ROLL_FORWARD_SQL, UNIT_COST_SQL,
                                           VALUE_INVENTORY_SQL, text_date, yen)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the journal jobs return.
+"""Plain SQL (DuckDB dialect) stating what the journal jobs return.
 
 Each constant reads the landed tables as views under their own names. They
 are written independently of the DataFrame code and serve as its test oracle.

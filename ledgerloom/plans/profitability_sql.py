@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the profitability jobs."""
+"""Plain SQL (DuckDB dialect) for the profitability jobs."""
 
 from ledgerloom.plans.journal_sql import DISTINCT_LINES_SQL
 

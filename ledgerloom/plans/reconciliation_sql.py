@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reconciliation jobs."""
+"""Plain SQL (DuckDB dialect) for the reconciliation jobs."""
 
 from ledgerloom.plans.journal_sql import LEG_COLUMNS, post_bank_lines_sql, text_date
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the settlement jobs."""
+"""Plain SQL (DuckDB dialect) for the settlement jobs."""
 
 from ledgerloom.plans.journal_sql import (BUCKETS, DISTINCT_LINES_SQL, SUMMARIZE_SETTLEMENTS_SQL,
                                           text_date)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the statement jobs, over the journal SQL."""
+"""Plain SQL (DuckDB dialect) for the statement jobs, over the journal SQL."""
 
 from ledgerloom.plans.journal_sql import JOURNAL_SQL, VALUE_INVENTORY_SQL
 
