@@ -23,6 +23,11 @@ BANK_HEADER = [BANK_YEAR, BANK_MONTH, BANK_DAY, BANK_HOUR, BANK_MINUTE, BANK_SEC
 CP932 = "windows-31j"
 
 
+def allow_cp932(spark: SparkSession) -> None:
+    """Let Spark's CSV source and ``decode`` use Java charsets such as cp932 (a runtime setting)."""
+    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+
+
 def _int(c) -> F.Column:
     """Integer from typed-in text: quotes, blanks and thousands separators removed; NULL when not a number."""
     text = F.regexp_replace(F.trim(F.col(c) if isinstance(c, str) else c), '[",]', "")
@@ -37,6 +42,7 @@ def read_bank_statement(spark: SparkSession, path: str, bank: str | None = None)
     withdrawal, else 0; a blank balance is NULL. A ``seller_id=<n>`` folder in
     the path becomes the seller; ``bank`` names the bank (else a ``bank=<name>`` folder).
     """
+    allow_cp932(spark)
     raw = spark.read.options(header="true", encoding=CP932, ignoreLeadingWhiteSpace="false",
                              ignoreTrailingWhiteSpace="false").csv(path)
     missing = [c for c in BANK_HEADER if c not in raw.columns]
@@ -89,6 +95,7 @@ def read_card_statements(spark: SparkSession, path: str) -> DataFrame:
     back. The billing month comes from a ``billing=YYYYMM`` folder or
     ``_YYYYMM`` in the file name, the seller from a ``seller_id=<n>`` folder.
     """
+    allow_cp932(spark)
     files = spark.read.format("binaryFile").load(path)
     text = files.select("path", _decoded(F.col("content")).alias("text"))
     lines = text.select("path", F.posexplode(F.split("text", r"\r?\n")).alias("line_no", "line"))
@@ -165,6 +172,7 @@ def read_external_ledger(spark: SparkSession, path: str, account: str | None = N
     A credit is a ``charge``; a debit whose description holds a payment word
     is a ``payment``, any other debit a ``refund``.
     """
+    allow_cp932(spark)
     raw = spark.read.options(header="true", encoding=CP932, ignoreLeadingWhiteSpace="false",
                              ignoreTrailingWhiteSpace="false").csv(path)
     missing = [c for c in (LEDGER_DATE, LEDGER_ACCOUNT, LEDGER_SUB, LEDGER_MEMO, LEDGER_DEBIT, LEDGER_CREDIT)
