@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -52,3 +54,27 @@ CLOSING = ".,;:!?)|%$#*&\""
 def without_closing(word: str) -> str:
     """The word without the signs that close it."""
     return word.rstrip(CLOSING)
+
+
+def whole_groups(batches, key: str):
+    """Join batches sorted by ``key`` so that no group of equal keys is cut; groups stay in order."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = batch[key].to_numpy()
+        others = np.flatnonzero(keys != keys[-1])
+        start = others[-1] + 1 if len(others) else 0
+        if held and (start or held[-1][key].iloc[-1] != keys[-1]):
+            yield pd.concat([*held, batch.iloc[:start]], ignore_index=True)
+            held = []
+        elif start:
+            yield batch.iloc[:start]
+        held.append(batch.iloc[start:])
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
+def group_starts(keys: np.ndarray) -> np.ndarray:
+    """Where groups of equal neighbours begin, and the end."""
+    return np.append(np.flatnonzero(np.append(True, keys[1:] != keys[:-1])), len(keys))

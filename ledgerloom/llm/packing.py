@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import heapq
 from functools import lru_cache
+from struct import pack
 
 import pandas as pd
 from pyspark import TaskContext
@@ -31,12 +32,17 @@ GROUP_WINDOWS = 64
 def _encoder(vocabulary: str) -> WordCache:
     """By word, its ids as little-endian 32-bit numbers; this vocabulary drops white space between words."""
     library = Tokenizer.from_str(vocabulary)
+    merged = library.model.tokenize
 
     def encode(word: str) -> bytes:
         core = without_closing(word)
         if core != word and core[-1:].isalpha():  # letters and signs are never in one token
             return ids[core] + ids[word[len(core):]]
-        return b"".join(i.to_bytes(ID_BYTES, "little") for i in library.encode(word, add_special_tokens=False).ids)
+        if word.isascii() and word.isalpha() and word.islower():  # one run of letters, in the vocabulary's own form
+            found = [token.id for token in merged(word)]
+        else:
+            found = library.encode(word, add_special_tokens=False).ids
+        return pack(f"<{len(found)}I", *found)
 
     ids = WordCache(encode)
     return ids
