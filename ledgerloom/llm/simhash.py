@@ -166,6 +166,20 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int, id_col: str =
     return prints.join(distinct, "fp").select(F.col("id").alias(id_col), "fp", "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, shingle: int, max_bits: int, id_col: str = "doc_id",
+                            text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one with the smallest id.
+
+    Of rows that share an id one stays; rows without an id all stay.
+    """
+    groups = near_duplicates(docs, shingle, max_bits, id_col, text_col)
+    copies = groups.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(
+        F.max(F.col(id_col) == F.col("component_id")).alias("_first")).where(~F.col("_first")).select(id_col)
+    row = F.coalesce(F.col(id_col).cast("string"), F.concat(F.lit("row "), F.monotonically_increasing_id()))
+    return docs.join(copies, id_col, "left_anti").select(*(F.col(f"`{name}`") for name in docs.columns)).withColumn(
+        "_row", row).dropDuplicates(["_row"]).drop("_row")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: shingles of 4 words, links at up to 4 differing bits."""
     found = near_duplicates(read_corpus(spark, data_dir), shingle=4, max_bits=4)
