@@ -38,6 +38,7 @@ GRAM = 24
 #: Bytes whose arrays fit a processor's cache.
 CHUNK = 1 << 16
 FIRST_BUCKETS = 8
+PACKING = "zstd", 9
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -288,20 +289,22 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     ignored.
     """
     spark = docs.sparkSession
-    parts = 4 * shuffle_width(spark)
+    parts = shuffle_width(spark)
+    n_shards = 2 * parts  # a shard's arrays take some 20 bytes for each byte of its texts
     given = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    cuts = given.select(F.percentile_approx("id", [k / parts for k in range(1, parts)], 100 * parts)).first()[0]
+    cuts = given.select(F.percentile_approx("id", [k / n_shards for k in range(1, n_shards)], 100 * n_shards)).first()[0]
     bounds = np.unique(np.array(cuts or [], np.int64))
     no_id = len(bounds) + 1  # the shard of rows without an id
 
     def packed(batches):
+        codec = pa.Codec(*PACKING)
         for batch in batches:
             ids = batch["id"].fillna(0).to_numpy(np.int64)
             shard = np.where(batch["id"].isna(), no_id, np.searchsorted(bounds, ids))
             for number, rows in pd.Series(range(len(batch))).groupby(shard):
                 texts = [text.encode() if text else b"" for text in batch["text"].iloc[rows]]
                 yield pd.DataFrame({"shard": [number], "ids": [ids[rows]], "sizes": [list(map(len, texts))],
-                                    "texts": [pa.compress(b"".join(texts), "zstd", asbytes=True)]})
+                                    "texts": [codec.compress(b"".join(texts), asbytes=True)]})
 
     # compressed once, since each pass over the shards moves them
     shards = checkpointed(given.mapInPandas(packed, "shard int, ids array<long>, sizes array<int>, texts binary"))
