@@ -3,14 +3,36 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import zipfile
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+import ledgerloom
+
+
+_shared_with: set[str] = set()
+
+
+def share_package(spark: SparkSession) -> None:
+    """Send this library's code to the workers, once per application, so that it need not be installed there."""
+    context = spark.sparkContext
+    if context.applicationId not in _shared_with:
+        package = Path(ledgerloom.__file__).parent
+        archive = Path(tempfile.mkdtemp(prefix="ledgerloom-")) / "ledgerloom-code.zip"
+        with zipfile.ZipFile(archive, "w") as out:
+            for file in package.rglob("*.py"):
+                out.write(file, file.relative_to(package.parent))
+        context.addPyFile(str(archive))
+        _shared_with.add(context.applicationId)
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The landed table ``name`` of one data folder."""
+    share_package(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
