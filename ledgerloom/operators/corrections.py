@@ -49,15 +49,14 @@ def apply_changes(target: DataFrame, changes: DataFrame, key: str = "id") -> Dat
     """Keyed ``insert``, ``update`` and ``delete`` rows applied to a table.
 
     ``changes`` has the target's columns plus ``op``. An update replaces only
-    the columns it sets (non-NULL); later changes to a key are not ordered, so
+    the columns it sets (non-NULL), and one of an unknown key is ignored; later changes to a key are not ordered, so
     a change set holds one change per key.
     """
     cols = [c for c in target.columns if c != key]
     ch = changes.select(key, "op", *[F.col(c).alias(f"_new_{c}") for c in cols])
-    joined = target.join(ch, key, "full")
-    deleted = F.coalesce(F.col("op") == "delete", F.lit(False))
-    out = joined.filter(~deleted & (F.col("op").isNull() | F.col("op").isin("update", "insert")
-                                    | F.col(cols[0]).isNotNull()))
+    joined = target.withColumn("_present", F.lit(True)).join(ch, key, "full")
+    present, op = F.coalesce("_present", F.lit(False)), F.coalesce("op", F.lit(""))
+    out = joined.filter((present & (op != "delete")) | (op == "insert"))
     sel = [F.col(key)]
     for c in cols:
         sel.append(F.when(F.col("op").isin("update", "insert"), F.coalesce(F.col(f"_new_{c}"), F.col(c)))

@@ -31,10 +31,12 @@ def foreign_balance(agency: DataFrame) -> DataFrame:
     rows = _dated(agency)
     run = running_total(rows, AGENT_KEYS, "_bucket", ["id"], "amount_foreign", "_running")
     running = F.col("_running").cast("decimal(38,10)")
+    # narrow enough that the product keeps all its digits until it is rounded to yen
+    factor = running.cast("decimal(25,10)")
     diff = F.round(F.col("balance_foreign") - running, 6).cast("decimal(38,6)")
     return run.select(
         "id", "seller_id", "payment_account", running.alias("running_foreign"),
-        F.when(F.col("exchange_rate").isNotNull(), round_yen(running * F.col("exchange_rate")))
+        F.when(F.col("exchange_rate").isNotNull(), round_yen(factor * F.col("exchange_rate")))
         .alias("running_jpy_at_rate"),
         diff.alias("difference"),
         F.coalesce(F.abs(diff) > F.lit(0.01), F.lit(False)).alias("flagged"))

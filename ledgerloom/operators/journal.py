@@ -337,8 +337,7 @@ def post_channel_sales(reports: DataFrame, channel_account: str = "marketplace_r
     legs = two_legs(
         lines, seller_id="seller_id", source_table="channel_sales",
         source_id=F.concat(F.lit("sm_"), F.col("id").cast("string")), journal_date="_date",
-        description=F.concat_ws(" ", F.col("marketplace"),
-                                F.substring(F.col("detail_description"), 1, 60)),
+        description=F.concat_ws(" ", F.col("marketplace"), F.col("detail_description")),
         amount="total_amount_incl_tax", first=account_by_name(channel_account),
         second=account_by_name(sales_account), swap=~is_sale)
     return legs.select(*JOURNAL_COLUMNS)

@@ -67,18 +67,6 @@ def reconcile_card_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     return rc.reconcile_card_billing(f.card_lines, f.bank_lines, f.transfers)
 
 
-def explain_differences(spark: SparkSession, data_dir: str, tol: int = 500, k: int = 5) -> DataFrame:
-    """Explain card payment batches whose charges differ from what was paid."""
-    f = Feeds(spark, data_dir)
-    billing = rc.reconcile_card_billing(f.card_lines, f.bank_lines, f.transfers)
-    targets = billing.filter(F.col("residual") != 0).select(
-        F.col("transfer_id").alias("group_id"), F.col("residual").alias("target"))
-    items = f.card_lines.filter(F.col("transfer_id").isNotNull() & F.col("usage_amount").isNotNull()).select(
-        F.col("transfer_id").alias("group_id"), F.col("id").alias("item_id"),
-        (-F.col("usage_amount")).alias("value"))
-    return rc.explain_differences(items, targets, tol, k)
-
-
 def reconcile_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Our trial balance against the filing ledger's balances after every year's export."""
     f = Feeds(spark, data_dir)

@@ -121,16 +121,19 @@ def read_card_statements(spark: SparkSession, path: str) -> DataFrame:
     return out.filter(F.col("amount").isNotNull())
 
 
-# A charge line in extracted card statement page text: usage date, shop,
-# cardholder "本人" (self, optionally starred), "1回払い" (one payment) and the
-# amount with thousands separators, followed by further columns.
-STATEMENT_LINE = r"^(\d{4}/\d{2}/\d{2})\s+(.+?)\s+本人\*?\s+1回払い\s+([\d,]+)\s+"
+# Fields of a charge line in extracted card statement page text: the date, the
+# shop (which may hold spaces), the cardholder, the kind of payment and the
+# amount; further columns may follow. Every kind of payment is a word with
+# "払い" (payment: once, in instalments, from a bonus) or "リボ" (revolving).
+CHARGE_FIELDS = {"usage_date": r"\d+/\d+/\d+", "shop": r".*\S", "cardholder": r"\S+",
+                 "payment_kind": r"\S*(?:払い|リボ)\S*", "amount": r"-?[\d,]+"}
+CHARGE_LINE = r"^\s*" + r"\s+".join(f"({field})" for field in CHARGE_FIELDS.values()) + r"(?:\s|$)"
 # Statement period in the file name (statement_YYYYMM) or folder (statement=YYYYMM).
 STATEMENT_PERIOD = r"statement[_=](\d{6})"
 
 
 def read_statement_text(spark: SparkSession, path: str, since: str | None = None) -> DataFrame:
-    """Date, shop and amount of every charge line in extracted statement page text.
+    """Every charge line in extracted statement page text, whoever made the charge and however it is paid.
 
     Text files hold the pages' lines; each line is matched on its own, and
     the statement period comes from ``statement_YYYYMM`` in the file name.
@@ -138,14 +141,13 @@ def read_statement_text(spark: SparkSession, path: str, since: str | None = None
     last days) are dropped. A ``seller_id=<n>`` folder gives the seller.
     """
     lines = spark.read.text(path).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
-    hit = lines.filter(F.col("line").rlike(STATEMENT_LINE))
-    date = F.to_date(F.regexp_extract("line", STATEMENT_LINE, 1), "yyyy/MM/dd")
-    out = hit.select(
+    field = {name: F.regexp_extract("line", CHARGE_LINE, k) for k, name in enumerate(CHARGE_FIELDS, 1)}
+    out = lines.filter(F.col("line").rlike(CHARGE_LINE)).select(
         F.nullif(F.regexp_extract("file", r"seller_id=([0-9]+)", 1), F.lit("")).cast("bigint").alias("seller_id"),
         F.nullif(F.regexp_extract("file", STATEMENT_PERIOD, 1), F.lit("")).alias("period"),
-        date.alias("usage_date"),
-        F.trim(F.regexp_extract("line", STATEMENT_LINE, 2)).alias("shop"),
-        F.regexp_replace(F.regexp_extract("line", STATEMENT_LINE, 3), ",", "").cast("bigint").alias("amount"))
+        F.try_to_timestamp(field["usage_date"], F.lit("yyyy/M/d")).cast("date").alias("usage_date"),
+        field["shop"].alias("shop"), F.regexp_replace(field["amount"], ",", "").try_cast("bigint").alias("amount"),
+        F.rtrim(field["cardholder"], F.lit("*")).alias("cardholder"), field["payment_kind"].alias("payment_kind"))
     if since is not None:
         out = out.filter(F.col("usage_date") >= F.to_date(F.lit(since)))
     return out

@@ -85,11 +85,13 @@ def test_statement_text_lines_and_cut_off(spark, tmp_path):
             "2024/12/30 OLD SHOP 本人 1回払い 500 500\n"
             "2025/01/04 BOOK STORE  TOKYO 本人* 1回払い 12,345 12,345 \n"
             "2025/01/05 文具店 家族 1回払い 800 800\n"
+            "2025/01/06 家具店 本人 3回払い 30,000 10,000\n"
             "合計 13,645\n")
     _write(str(tmp_path / "seller_id=2" / "statement_202502.txt"), page, "utf-8")
-    got = [(r["seller_id"], r["period"], r["usage_date"], r["shop"], r["amount"])
-           for r in st.read_statement_text(spark, str(tmp_path), since="2025-01-01").collect()]
-    assert got == [(2, "202502", dt.date(2025, 1, 4), "BOOK STORE  TOKYO", 12345)]
+    got = [tuple(r) for r in st.read_statement_text(spark, str(tmp_path), since="2025-01-01").collect()]
+    assert got == [(2, "202502", dt.date(2025, 1, 4), "BOOK STORE  TOKYO", 12345, "本人", "1回払い"),
+                   (2, "202502", dt.date(2025, 1, 5), "文具店", 800, "家族", "1回払い"),
+                   (2, "202502", dt.date(2025, 1, 6), "家具店", 30000, "本人", "3回払い")]
 
 
 def test_external_ledger_legs_card_types_and_payments(spark, tmp_path):
