@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,11 +50,13 @@ def linked_values(bank: DataFrame, card: DataFrame, agency: DataFrame) -> DataFr
 def check_transfer_amounts(transfers: DataFrame, bank: DataFrame, card: DataFrame, agency: DataFrame) -> DataFrame:
     """Every transfer against the values linked to it."""
     vals = linked_values(bank, card, agency).groupBy("transfer_id").agg(
-        F.count(F.lit(1)).alias("_links"), F.collect_list("value").alias("_values"))
+        F.count(F.lit(1)).alias("_links"), F.count("value").alias("_known"),
+        F.min("value").alias("_least"), F.max("value").alias("_most"))
     t = transfers.select(F.col("id").alias("transfer_id"), "seller_id", "amount")
     out = t.join(vals, "transfer_id", "left")
     links = F.coalesce("_links", F.lit(0)).cast("bigint")
-    all_equal = F.forall("_values", lambda v: v == F.col("amount"))
+    all_equal = ((F.col("_known") == F.col("_links")) & (F.col("_least") == F.col("amount"))
+                 & (F.col("_most") == F.col("amount")))
     outcome = (F.when(links == 0, "no_link").when(all_equal, "matched")
                .when(links == 1, "single_link_mismatch").otherwise("mismatch"))
     return out.select("transfer_id", "seller_id", "amount", links.alias("links"), outcome.alias("outcome"))
@@ -94,68 +96,55 @@ def feed_coverage(dated: DataFrame) -> DataFrame:
 
 
 def check_expected(actual: DataFrame, expected: DataFrame, keys, measures, tol: int = 0) -> DataFrame:
-    """Compare figures with expected (filed) values; one row per key and measure."""
+    """Compare figures with expected (filed) values; one row per key and measure on either side.
+
+    ``outcome`` is ``ok``, ``differs``, or ``not_filed`` where no expected value exists.
+    """
     a = actual.select(*keys, F.inline(F.array(*[F.struct(F.lit(m).alias("measure"),
                                                            F.col(m).cast("bigint").alias("actual")) for m in measures])))
     e = expected.select(*keys, "measure", F.col("expected").cast("bigint"))
-    out = e.join(a, list(keys) + ["measure"], "left")
+    out = e.join(a, list(keys) + ["measure"], "full")
     diff = F.coalesce("actual", F.lit(0)) - F.col("expected")
     return out.select(*keys, "measure", "expected", "actual", diff.alias("difference"),
-                      (F.abs(diff) <= tol).alias("ok"))
+                      F.when(F.col("expected").isNull(), "not_filed").when(F.abs(diff) <= tol, "ok")
+                      .otherwise("differs").alias("outcome"))
 
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
-def profile(df: DataFrame, table_name: str, top_k: int = 5) -> DataFrame:
-    """Per column: rows, filled, fill rate, distinct values, min, max, sum, mean and top values.
+def profile(df: DataFrame, table_name: str, categories=()) -> DataFrame:
+    """Per column: rows, filled, fill rate, distinct values (estimated), min, max, sum and mean.
 
-    Counts, extremes, sums and means come from one aggregate pass. Distinct
-    counts and value frequencies come from one grouped count over
-    (column, value) pairs, combined map-side, instead of one distinct
-    aggregate per column (which Spark would run as a copy of the table per
-    column). Top values are kept for text and flag columns; the top-k filter
-    is applied per partition before the final ranking.
+    All of it comes from one aggregate pass. A column named in ``categories``
+    gets one row for each of its values instead, with ``value`` and
+    ``value_count`` next to the column's figures; both are NULL elsewhere.
     """
     fields = df.schema.fields
+    nothing = F.lit(None).cast("double")
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for f in fields:
-        c = F.col(f.name)
-        aggs += [F.count(c).alias(f"{f.name}__filled"),
-                 F.min(c).cast("string").alias(f"{f.name}__min"), F.max(c).cast("string").alias(f"{f.name}__max")]
-        if isinstance(f.dataType, NUMERIC):
-            aggs += [F.sum(c).cast("double").alias(f"{f.name}__sum"), F.avg(c).cast("double").alias(f"{f.name}__mean")]
-        else:
-            aggs += [F.lit(None).cast("double").alias(f"{f.name}__sum"), F.lit(None).cast("double").alias(f"{f.name}__mean")]
-    wide = df.agg(*aggs)
-    stats = wide.select(F.lit(table_name).alias("table_name"), F.col("__rows").alias("rows"), F.inline(F.array(*[
+        c, numeric = F.col(f.name), isinstance(f.dataType, NUMERIC)
+        aggs += [F.count(c).alias(f"{f.name}__filled"), F.approx_count_distinct(c, 0.02).alias(f"{f.name}__distinct"),
+                 F.min(c).cast("string").alias(f"{f.name}__min"), F.max(c).cast("string").alias(f"{f.name}__max"),
+                 (F.sum(c).cast("double") if numeric else F.first(nothing)).alias(f"{f.name}__sum"),
+                 (F.avg(c).cast("double") if numeric else F.first(nothing)).alias(f"{f.name}__mean")]
+    figures = {"filled": "filled", "distinct": "distinct_values", "min": "min_value", "max": "max_value",
+               "sum": "sum", "mean": "mean"}
+    stats = df.agg(*aggs).select(F.lit(table_name).alias("table_name"), F.col("__rows").alias("rows"), F.inline(F.array(*[
         F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
-                 F.col(f"{f.name}__filled").alias("filled"),
-                 F.col(f"{f.name}__min").alias("min_value"), F.col(f"{f.name}__max").alias("max_value"),
-                 F.col(f"{f.name}__sum").alias("sum"), F.col(f"{f.name}__mean").alias("mean"))
-        for f in fields])))
-    stats = stats.withColumn("fill_rate", F.col("filled") / F.col("rows"))
-    text = {f.name for f in fields if isinstance(f.dataType, (T.StringType, T.BooleanType))}
-    pairs = df.select(F.inline(F.array(*[F.struct(F.lit(f.name).alias("column_name"),
-                                                  F.col(f.name).cast("string").alias("value"))
-                                         for f in fields])))
-    freq = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
-    distinct = freq.groupBy("column_name").agg(F.count("value").alias("distinct_values"))
-    stats = stats.join(distinct, "column_name", "left")
-    if text:
-        w = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc_nulls_first())
-        top = (freq.filter(F.col("column_name").isin(sorted(text)))
-               .withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= top_k)
-               .groupBy("column_name").agg(F.sort_array(F.collect_list(F.struct(
-                   F.col("_r"), F.col("value"), F.col("count")))).alias("_top")))
-        top = top.select("column_name", F.transform("_top", lambda x: F.struct(x["value"].alias("value"),
-                                                                             x["count"].alias("count")))
-                         .alias("top_values"))
-        stats = stats.join(top, "column_name", "left")
+                 *[F.col(f"{f.name}__{short}").alias(name) for short, name in figures.items()]) for f in fields])))
+    stats = stats.withColumn("fill_rate", F.try_divide("filled", "rows"))
+    named = [f.name for f in fields if f.name in categories]
+    if named:
+        pairs = df.select(F.inline(F.array(*[F.struct(F.lit(name).alias("column_name"),
+                                                      F.col(name).cast("string").alias("value")) for name in named])))
+        counts = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("value_count"))
+        stats = stats.join(counts, "column_name", "left")
     else:
-        stats = stats.withColumn("top_values", F.lit(None).cast("array<struct<value:string,count:bigint>>"))
-    return stats.select("table_name", "column_name", "data_type", "rows", "filled", "fill_rate",
-                        "distinct_values", "min_value", "max_value", "sum", "mean", "top_values")
+        stats = stats.withColumns({"value": F.lit(None).cast("string"), "value_count": F.lit(None).cast("bigint")})
+    return stats.select("table_name", "column_name", "data_type", "rows", "filled", "fill_rate", "distinct_values",
+                        "min_value", "max_value", "sum", "mean", "value", "value_count")
 
 
 def keyword_hits(df: DataFrame, table_name: str, text_columns, date_col, amount, patterns) -> DataFrame:

@@ -11,10 +11,6 @@ from ledgerloom.functions.dates import lit_date, parse_text_date
 from ledgerloom.operators.ids import assign_consecutive
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def dedupe_lines(rows: DataFrame, keys, id_col: str = "id") -> DataFrame:
     """One row per key group: the smallest id is kept, ``dropped`` counts the others."""
     w = Window.partitionBy(*keys).orderBy(id_col)
@@ -23,12 +19,11 @@ def dedupe_lines(rows: DataFrame, keys, id_col: str = "id") -> DataFrame:
     return ranked.filter(F.col("_r") == 1).drop("_r")
 
 
-def append_new(target: DataFrame, rows: DataFrame, keys, id_col: str = "id") -> DataFrame:
-    """Append rows whose key is not already in the target; repeats within ``rows`` collapse to one."""
-    fresh = dedupe_lines(rows, keys, id_col).drop("dropped")
-    t = target.select(*keys)
-    new = fresh.join(t, _null_safe_on(fresh, t, keys), "left_anti")
-    return target.unionByName(new.select(*target.columns))
+def not_in_target(rows: DataFrame, target: DataFrame, keys) -> DataFrame:
+    """Rows whose key the target does not hold; NULLs in a key equal each other."""
+    held = target.select(*[F.col(k).alias(f"_held_{k}") for k in keys])
+    same = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(held[f"_held_{k}"]) for k in keys])
+    return rows.join(held, same, "left_anti")
 
 
 def assign_ids(rows: DataFrame, existing: DataFrame, order, id_col: str = "id", out: str = "new_id") -> DataFrame:

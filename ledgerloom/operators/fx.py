@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -94,14 +95,15 @@ def year_end_revaluation(agency: DataFrame, journal: DataFrame, year: int,
     """Foreign balance at year end x closing rate, against the deposit's yen book value.
 
     ``closing_rates`` (``payment_account, rate``) defaults to the last rate the
-    agent used in the year. Book value is the signed journal balance of the
+    agent used up to the year's end, so a deposit that lay idle is revalued too;
+    one that never had a rate has no yen value and is left out. Book value is the signed journal balance of the
     deposit account through 31 December.
     """
     end = _dt.date(year, 12, 31)
     rows = _dated(agency).filter(F.col("_date").isNotNull() & (F.col("_date") <= F.lit(end)))
     bal = rows.groupBy(*AGENT_KEYS).agg(F.sum("amount_foreign").alias("foreign_balance"))
     if closing_rates is None:
-        last = (rows.filter((F.year("_date") == year) & F.col("exchange_rate").isNotNull())
+        last = (rows.filter(F.col("exchange_rate").isNotNull())
                 .groupBy(*AGENT_KEYS).agg(F.max_by("exchange_rate", F.struct("_date", "id")).alias("closing_rate")))
     else:
         last = closing_rates.select("payment_account", F.col("rate").alias("closing_rate"))
@@ -147,6 +149,10 @@ def repair_fx_rounding(agency: DataFrame, transfers: DataFrame) -> DataFrame:
         t, "transfer_id", "inner")
     yen = round_yen(F.col("amount_foreign") * F.col("exchange_rate"))
     bad = rows.filter(F.abs(yen) != F.col("_t_amount"))
-    new = F.round(F.col("_t_amount").cast("decimal(20,0)") / F.col("exchange_rate"), 10).cast("decimal(24,10)")
+    paid, rate = F.col("_t_amount").cast("decimal(20,0)"), F.col("exchange_rate")
+    new = F.round(paid / rate, 10).cast("decimal(24,10)")
+    # the quotient was already rounded once, which may have lifted it over the half
+    below = (new - F.lit(Decimal("0.0000000001"))).cast("decimal(24,10)")
+    new = F.when(F.abs(paid - below * rate) < F.abs(new * rate - paid), below).otherwise(new)
     return bad.select("id", "transfer_id", F.col("amount_foreign").alias("old_amount_foreign"),
                       new.alias("new_amount_foreign"))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_end, parse_text_date
 from ledgerloom.functions.money import foreign_to_yen
-from ledgerloom.operators.dims import broadcast_if_small
 from ledgerloom.operators.joins import previous_period
 from ledgerloom.operators.legs import account_by_id, account_by_name, resolve_accounts, two_legs
 from ledgerloom.schemas import JOURNAL_COLUMNS
@@ -128,11 +127,13 @@ def summarize_settlements(lines: DataFrame, rules=None, basis: str = "deposit")
     Partial sums are formed before the shuffle, so only one small row per
     settlement and task crosses the network.
     """
-    classified = distinct_lines(lines).select(
-        "seller_id", "settlement_id", "settlement_end_date", "deposit_date", "amount",
-        settlement_bucket(rules).alias("bucket"))
-    sums = [F.coalesce(F.sum(F.when(F.col("bucket") == b, F.col("amount"))), F.lit(0))
-            .cast("bigint").alias(b) for b in SETTLEMENT_BUCKETS]
+    # buckets become numbers before repeats are dropped, so that no text crosses the network
+    number = F.array_position(F.array(*[F.lit(b) for b in SETTLEMENT_BUCKETS]), settlement_bucket(rules))
+    classified = distinct_lines(lines.select(
+        "line_id", "seller_id", "settlement_id", "settlement_end_date", "deposit_date", "amount",
+        number.alias("bucket")))
+    sums = [F.coalesce(F.sum(F.when(F.col("bucket") == k, F.col("amount"))), F.lit(0))
+            .cast("bigint").alias(b) for k, b in enumerate(SETTLEMENT_BUCKETS, 1)]
     summary = classified.groupBy("seller_id", "settlement_id").agg(
         F.max("settlement_end_date").alias("settlement_end_date"),
         F.max("deposit_date").alias("deposit_date"),
@@ -227,7 +228,6 @@ def apply_merchant_rules(card_lines: DataFrame, rules: DataFrame | None,
                      F.col("match_value").alias("_rule_merchant"),
                      F.col("account_id").alias("_rule_account"),
                      F.col("memo").alias("_rule_memo")))
-    exact = broadcast_if_small(exact)
     cond = card_lines["merchant_name"] == exact["_rule_merchant"]
     for b in by:
         cond = cond & (card_lines[b] == exact[f"_rule_{b}"])

@@ -73,9 +73,7 @@ def two_legs(df: DataFrame, *, seller_id, source_table, source_id, journal_date,
 def resolve_accounts(legs: DataFrame, accounts: DataFrame) -> DataFrame:
     """Fill ``account_name`` of legs that name their account by chart id.
 
-    Pass the chart through :func:`ledgerloom.operators.dims.broadcast_if_small`
-    first so the lookup is a broadcast hash join; an id missing from the chart
-    leaves the name NULL.
+    An id missing from the chart leaves the name NULL.
     """
     chart = accounts.select(F.col("id").alias("_chart_id"),
                             F.col("account_name").alias("_chart_name"))

@@ -128,23 +128,23 @@ def settlement_sku_pivot(lines: DataFrame) -> DataFrame:
         s(tt == "Refund").alias("refunds"))
 
 
-def monthly_unit_costs(keys: DataFrame, products: DataFrame, costs: DataFrame) -> DataFrame:
-    """Per (seller, month, sku): the cost version overlapping the month with the latest start."""
+def with_unit_costs(pivot: DataFrame, products: DataFrame, costs: DataFrame) -> DataFrame:
+    """``pivot`` with the cost version overlapping each month that starts last (``unit_cost``)."""
     versions = products.select(F.col("id").alias("_pid"), F.col("seller_id").alias("_ps"),
                                F.col("sku").alias("_psku")).join(
         costs.select(F.col("product_id").alias("_pid"), "effective_start_date", "effective_end_date",
                      F.col("standard_cost").cast("double").alias("_cost")), "_pid")
-    joined = month_overlap_join(keys, versions, [("seller_id", "_ps"), ("sku", "_psku")], F.col("month"))
-    return joined.groupBy("seller_id", "month", "sku").agg(
+    joined = month_overlap_join(pivot, versions, [("seller_id", "_ps"), ("sku", "_psku")], F.col("month"), how="left")
+    keys = ["seller_id", "month", "sku"]
+    return joined.groupBy(*keys).agg(
+        *[F.first(c).alias(c) for c in pivot.columns if c not in keys],
         F.max_by("_cost", F.struct("effective_start_date", "_pid")).alias("unit_cost"))
 
 
 def monthly_sku_fact(lines: DataFrame, ads: DataFrame, costs: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly per-SKU settlement pivot with ad cost and four profit levels."""
-    pivot = settlement_sku_pivot(lines)
-    keys = pivot.select("seller_id", "month", "sku")
-    out = (pivot.join(ad_cost_by_sku(ads, products), ["seller_id", "month", "sku"], "left")
-           .join(monthly_unit_costs(keys, products, costs), ["seller_id", "month", "sku"], "left"))
+    out = with_unit_costs(settlement_sku_pivot(lines), products, costs).join(
+        ad_cost_by_sku(ads, products), ["seller_id", "month", "sku"], "left")
     out = out.withColumn("ad_cost", F.coalesce("ad_cost", F.lit(0.0))).withColumn(
         "unit_cost", F.coalesce("unit_cost", F.lit(0.0)))
     gp = F.col("sales") - F.col("qty") * F.col("unit_cost")
@@ -167,7 +167,8 @@ def profit_drivers(daily: DataFrame, fixed_costs: DataFrame | None = None) -> Da
     impressions, so that funnel starts at sessions). Cost of goods is charged
     per unit sold in both funnels. ``fixed_costs`` (``seller_id, month,
     fixed_cost``) is spread over the seller's ASINs by their share of units in
-    the month.
+    the month, or evenly when nothing sold. A month without any traffic gets one
+    row without ASIN, dated on its first day, so no fixed cost is lost.
     """
     d = daily.select(
         "seller_id", "report_date", "child_asin", "impressions", "clicks", "ad_units", "ad_cost",
@@ -180,11 +181,15 @@ def profit_drivers(daily: DataFrame, fixed_costs: DataFrame | None = None) -> Da
         .withColumn("organic_profit", F.col("organic_units") * margin) \
         .withColumn("month", month_start("report_date"))
     if fixed_costs is not None:
-        units = d.groupBy("seller_id", "month").agg(F.sum("units").alias("_month_units"))
-        d = (d.join(units, ["seller_id", "month"], "left")
-             .join(fixed_costs, ["seller_id", "month"], "left"))
-        share = F.coalesce(safe_div("units", "_month_units"), F.lit(0.0))
-        d = d.withColumn("fixed_cost", F.coalesce(F.col("fixed_cost").cast("double"), F.lit(0.0)) * share)
+        months = d.groupBy("seller_id", "month").agg(
+            F.sum("units").alias("_month_units"), F.count(F.lit(1)).alias("_month_rows"))
+        charged = fixed_costs.filter(F.col("fixed_cost") != 0)
+        d = d.join(months, ["seller_id", "month"], "left").join(charged, ["seller_id", "month"], "full")
+        share = (F.when(F.col("_month_units") > 0, F.coalesce(safe_div("units", "_month_units"), F.lit(0.0)))
+                 .otherwise(F.coalesce(F.lit(1.0) / F.col("_month_rows"), F.lit(1.0))))
+        d = d.withColumn("fixed_cost", F.coalesce(F.col("fixed_cost").cast("double"), F.lit(0.0)) * share) \
+            .withColumn("report_date", F.coalesce("report_date", "month")) \
+            .fillna(0.0, ["paid_profit", "organic_profit"])
     else:
         d = d.withColumn("fixed_cost", F.lit(0.0))
     d = d.withColumn("profit", F.col("paid_profit") + F.col("organic_profit") - F.col("fixed_cost"))

@@ -50,33 +50,49 @@ def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return au.feed_coverage(reduce(lambda a, b: a.unionByName(b), parts))
 
 
+FILED_MEASURES = ["revenue", "expenses", "net_income"]
+
+
+def closed_figures(spark: SparkSession, data_dir: str, last_closed_year: int) -> DataFrame:
+    f = Feeds(spark, data_dir)
+    return st.net_income(journal_from_feeds(f), f.chart).filter(F.col("fiscal_year") <= last_closed_year)
+
+
+def file_figures(spark: SparkSession, data_dir: str, last_closed_year: int = 2024, out_dir: str | None = None) -> None:
+    """Store the closed years' figures as they are filed, for :func:`check_expected` to hold later books against."""
+    closed = closed_figures(spark, data_dir, last_closed_year)
+    filed = closed.select("seller_id", "fiscal_year", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(m).cast("bigint").alias("expected")) for m in FILED_MEASURES])))
+    write_snapshot(filed, out_dir or job_root(spark, "filed_figures", data_dir))
+
+
 def check_expected(spark: SparkSession, data_dir: str, last_closed_year: int = 2024,
                    out_dir: str | None = None) -> DataFrame:
     """Closed-year revenue, expenses and net income against the figures filed for them.
 
-    The filed figures are kept in a ``filed_figures`` table; when none has
-    been filed yet, the closed years as they stand now are filed first.
+    The filed figures are those :func:`file_figures` stored when a year was
+    filed; figures of a closed year that were never filed are reported so.
     """
-    f = Feeds(spark, data_dir)
-    actual = st.net_income(journal_from_feeds(f), f.chart)
-    measures = ["revenue", "expenses", "net_income"]
-    path = f"{out_dir or job_root(spark, 'filed_figures', data_dir)}"
-    if not list_commits(spark, path):
-        closed = actual.filter(F.col("fiscal_year") <= last_closed_year)
-        filed = closed.select("seller_id", "fiscal_year", F.inline(F.array(*[
-            F.struct(F.lit(m).alias("measure"), F.col(m).alias("expected")) for m in measures])))
-        write_snapshot(filed, path)
-    expected = read_snapshot(spark, path)
-    return au.check_expected(actual, expected, ["seller_id", "fiscal_year"], measures)
+    closed = closed_figures(spark, data_dir, last_closed_year)
+    path = out_dir or job_root(spark, "filed_figures", data_dir)
+    expected = (read_snapshot(spark, path) if list_commits(spark, path)
+                else spark.createDataFrame([], "seller_id long, fiscal_year long, measure string, expected long"))
+    return au.check_expected(closed, expected, ["seller_id", "fiscal_year"], FILED_MEASURES)
 
 
 PROFILED = ["settlement_lines", "bank_lines", "card_lines", "agency_lines", "manual_entries",
             "inventory_events", "products", "cost_history", "accounts"]
 
 
-def profile_feeds(spark: SparkSession, data_dir: str, tables=None) -> DataFrame:
+#: Columns with few values, whose every value is worth a count.
+CATEGORIES = ["transaction_type", "amount_type", "bank", "payment_account", "is_transfer", "disposition", "event_type",
+              "small_category", "large_category", "cf_category"]
+
+
+def profile_feeds(spark: SparkSession, data_dir: str, tables=None, categories=CATEGORIES) -> DataFrame:
+    """Fill rates, extremes, sums and means of every column of the feeds, and the values of category columns."""
     f = Feeds(spark, data_dir)
-    parts = [au.profile(f.table(t), t) for t in (tables or PROFILED)]
+    parts = [au.profile(f.table(t), t, categories) for t in (tables or PROFILED)]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 

@@ -18,16 +18,21 @@ from ledgerloom.sources.tables import Feeds
 BANK_DUPLICATE_KEY = ["seller_id", "bank", "transaction_date", "amount", "description"]
 
 
-def append_new_bank_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Import the bank feed into an empty target so a statement loaded twice adds nothing.
+def append_new_bank_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          target: DataFrame | None = None) -> DataFrame:
+    """Import the bank feed so that a statement loaded twice adds nothing.
 
-    Writes the deduplicated bank table and returns one row per kept line with
-    the number of repeats dropped.
+    ``target`` is the bank table so far (none: a first import); lines that it
+    holds are not added again. Writes the target with the new lines and returns
+    one row per added line with the number of its repeats that were dropped.
     """
     lines = Feeds(spark, data_dir).bank_lines
     root = out_dir or job_root(spark, "bank_import", data_dir)
     kept = co.dedupe_lines(lines, BANK_DUPLICATE_KEY)
-    write_snapshot(kept.drop("dropped"), f"{root}/bank_lines")
+    if target is not None:
+        kept = co.not_in_target(kept, target, BANK_DUPLICATE_KEY)
+    added = kept.drop("dropped")
+    write_snapshot(added if target is None else target.unionByName(added), f"{root}/bank_lines")
     return kept.select("id", "seller_id", "bank", "dropped")
 
 
@@ -84,22 +89,21 @@ def apply_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None
 TRUE_UP_MARK = "generated: inventory true-up"
 
 
-def replace_generated_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replace earlier generated true-up entries in the manual feed with freshly computed ones.
+def with_fresh_true_ups(f: Feeds) -> DataFrame:
+    """The manual feed with its generated true-up entries computed anew.
 
-    Entries carrying the generated mark are removed and the new year-end
-    inventory true-ups (debit inventory 17, credit purchases 109, or reversed)
-    are inserted with ids after the current maximum, so a rerun gives the
-    same table.
+    Entries carrying the generated mark are removed, also from the books the
+    true-up is measured on, and the new year-end inventory true-ups (debit
+    inventory 17, credit purchases 109, or reversed) are inserted with ids after
+    the largest of the others, so the job run on its own output changes nothing.
     """
-    f = Feeds(spark, data_dir)
     entries = f.manual_entries
     mark = F.col("description").startswith(TRUE_UP_MARK)
     base = entries.filter(~F.coalesce(mark, F.lit(False)))
     values = checkpointed(inventory_values(f))
     targets = values.filter(F.month("month") == 12).select(
         "seller_id", F.year("month").cast("bigint").alias("fiscal_year"), F.col("inventory_value").alias("target"))
-    journal = journal_from_feeds(f, values=values)
+    journal = journal_from_feeds(f.replaced(manual_entries=base), values=values)
     ups = vo.true_up(journal, targets).filter(F.col("entry") != 0)
     rows = ups.select(
         "seller_id", F.concat(F.col("fiscal_year").cast("string"), F.lit("-12-31")).alias("journal_date"),
@@ -108,9 +112,13 @@ def replace_generated_entries(spark: SparkSession, data_dir: str, out_dir: str |
         F.abs("entry").cast("bigint").alias("amount"),
         F.concat(F.lit(TRUE_UP_MARK + " "), F.col("fiscal_year").cast("string")).alias("description"))
     new = co.assign_ids(rows, base, ["seller_id", "journal_date"], "id", "id")
-    out = co.replace_where(entries, mark, new.select(*entries.columns))
+    return co.replace_where(entries, mark, new.select(*entries.columns))
+
+
+def replace_generated_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace earlier generated true-up entries in the manual feed, and write the feed."""
     root = out_dir or job_root(spark, "manual_entries", data_dir)
-    write_snapshot(out, f"{root}/manual_entries")
+    write_snapshot(with_fresh_true_ups(Feeds(spark, data_dir)), f"{root}/manual_entries")
     return read_snapshot(spark, f"{root}/manual_entries")
 
 
@@ -122,7 +130,7 @@ def move_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     A debit on the bank becomes a deposit (+amount) against the credit
     account; a credit on the bank becomes a withdrawal (-amount) against the
-    debit account. Moved rows get bank ids after the current maximum; both
+    debit account. A date that does not parse stays as typed. Moved rows get bank ids after the current maximum; both
     feeds are written. Returns the moved rows with old and new ids.
     """
     f = Feeds(spark, data_dir)
@@ -135,17 +143,17 @@ def move_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     moved = movable.select(
         F.col("id").alias("old_id"), "seller_id",
         F.when(on_debit, names[F.col("debit_account_id")]).otherwise(names[F.col("credit_account_id")]).alias("bank"),
-        F.date_format(parse_text_date("journal_date"), "yyyy-MM-dd").alias("transaction_date"),
+        F.coalesce(F.date_format(parse_text_date("journal_date"), "yyyy-MM-dd"), "journal_date").alias("transaction_date"),
         F.when(on_debit, F.col("amount")).otherwise(-F.col("amount")).cast("bigint").alias("amount"),
         F.col("description"),
         F.when(on_debit, F.col("credit_account_id")).otherwise(F.col("debit_account_id")).alias("account_id"))
     moved = co.assign_ids(moved, f.bank_lines, ["old_id"], "id", "new_id")
     root = out_dir or job_root(spark, "moved_entries", data_dir)
-    bank_rows = moved.select(F.col("new_id").alias("id"), "seller_id", "bank", "transaction_date", "amount",
-                             "description", "account_id", F.lit(None).cast("bigint").alias("transfer_id"),
-                             F.lit(None).cast("bigint").alias("balance"))
     write_snapshot(moved, f"{root}/moves")
     saved = read_snapshot(spark, f"{root}/moves")
+    bank_rows = saved.select(F.col("new_id").alias("id"), "seller_id", "bank", "transaction_date", "amount",
+                             "description", "account_id", F.lit(None).cast("bigint").alias("transfer_id"),
+                             F.lit(None).cast("bigint").alias("balance"))
     write_snapshot(f.bank_lines.unionByName(bank_rows.select(*f.bank_lines.columns)), f"{root}/bank_lines")
     write_snapshot(f.manual_entries.join(saved.select(F.col("old_id").alias("id")), "id", "left_anti"),
                    f"{root}/manual_entries")

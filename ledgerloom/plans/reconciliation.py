@@ -40,13 +40,13 @@ def link_transfers(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     feeds = Feeds(spark, data_dir)
     pairs = _transfer_pairs(feeds)
     lines = feeds.bank_lines.withColumn("date", parse_text_date("transaction_date"))
-    links, new_transfers, relinked = rc.link_transfers(pairs, lines, feeds.transfers)
     root = out_dir or job_root(spark, "transfer_links", data_dir)
-    write_snapshot(links, f"{root}/links")
+    write_snapshot(rc.link_transfers(pairs, lines, feeds.transfers), f"{root}/links")
+    # both tables follow from the saved links, so their ids agree
     saved = read_snapshot(spark, f"{root}/links")
-    write_snapshot(feeds.transfers.unionByName(new_transfers), f"{root}/transfers")
-    write_snapshot(relinked, f"{root}/bank_lines")
-    return saved
+    write_snapshot(feeds.transfers.unionByName(rc.new_transfers(saved)), f"{root}/transfers")
+    write_snapshot(rc.relink(feeds.bank_lines, saved), f"{root}/bank_lines")
+    return saved.select("seller_id", "left_id", "right_id", "transfer_id", "created")
 
 
 def match_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,8 @@ def reconcile_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Our trial balance against the filing ledger's balances after every year's export."""
     f = Feeds(spark, data_dir)
     # read by two branches: our trial balance and what the filing ledger holds
-    journal = checkpointed(journal_from_feeds(f))
+    # undated legs stand in no balance yet, neither in ours nor in the other ledger's
+    journal = checkpointed(journal_from_feeds(f).filter(F.col("journal_date").isNotNull()))
     ours = st.trial_balance(journal)
     theirs = vo.filed_balances(journal, f.chart)
     mapping = f.chart.select("account_name", F.col("external_item_id").alias("external_id"))

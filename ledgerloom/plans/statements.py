@@ -139,7 +139,8 @@ def export_vouchers(spark: SparkSession, data_dir: str, year: int = 2025,
     Validation runs to the end first: the status of every voucher is written
     (and so fully computed) before the destination is touched. The written
     vouchers then become a new committed version of ``fiscal_year=Y`` at the
-    destination; other years are not touched. Rejects go to their own table.
+    destination; other years are not touched. Rejects and the counts of both go
+    to tables of their own. ``read_snapshot`` reads the version in force.
     A rerun commits an identical version.
     """
     feeds, journal = _ctx(spark, data_dir)
@@ -156,6 +157,7 @@ def export_vouchers(spark: SparkSession, data_dir: str, year: int = 2025,
     rejected = checked.filter(F.col("status") == "rejected")
     write_snapshot(written, f"{root}/vouchers/fiscal_year={year}", fmt="json")
     write_snapshot(rejected, f"{root}/rejects/fiscal_year={year}")
+    write_snapshot(export_counts(checked), f"{root}/counts/fiscal_year={year}")
     return checked.select("seller_id", "fiscal_year", "source_table", "source_id", "status",
                           "reason")
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom import schemas
-from ledgerloom.operators.dims import broadcast_if_small
 
 
 class SchemaMismatch(ValueError):
@@ -54,6 +53,12 @@ class Feeds:
         self.spark = spark
         self.data_dir = data_dir
 
+    def replaced(self, **tables: DataFrame) -> Feeds:
+        """The same feeds with the given tables in place of the landed ones."""
+        other = Feeds(self.spark, self.data_dir)
+        vars(other).update(tables)
+        return other
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
@@ -63,8 +68,8 @@ class Feeds:
 
     @cached_property
     def chart(self) -> DataFrame:
-        """The chart of accounts, marked for broadcast after a size check."""
-        return broadcast_if_small(self.accounts)
+        """The chart of accounts."""
+        return self.accounts
 
     @cached_property
     def products(self) -> DataFrame:

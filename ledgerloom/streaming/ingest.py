@@ -78,30 +78,35 @@ def refresh_sku_facts(spark: SparkSession, landing: str, root: str, ads: DataFra
     from every line stored so far and written as new versions of those month
     partitions, so late lines restate their months and the table always
     equals a full rebuild. When products, costs or ads changed since the last
-    batch, every month is rebuilt.
+    run, every month is rebuilt first, whether or not new files have landed.
     """
     lines_path, facts_path, fp_path = f"{root}/lines", f"{root}/facts", f"{root}/static_fingerprint"
     checkpoint = f"{root}/_checkpoint"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_partition(batch, lines_path, "batch", f"{batch_id:012d}")
-        stored = read_partitions(spark, lines_path, "batch", schemas.SETTLEMENT_LINES)
-        current = _fingerprint(products, costs, ads).collect()
-        previous = read_snapshot(spark, fp_path).collect() if list_commits(spark, fp_path) else None
-        changed = previous is None or sorted(map(tuple, previous)) != sorted(map(tuple, current))
-        # the touched months are a short list (at most one per calendar month)
-        touched_src = stored if changed else batch
-        months = [r["m"] for r in touched_src.filter(F.col("posted_date").isNotNull())
+    def restate(touched: DataFrame) -> None:
+        # a short list: at most one entry per calendar month
+        months = [r["m"] for r in touched.filter(F.col("posted_date").isNotNull())
                   .select(F.trunc("posted_date", "month").alias("m")).distinct().collect()]
         if not months:
             return
+        stored = read_partitions(spark, lines_path, "batch", schemas.SETTLEMENT_LINES)
         scope = stored.filter(F.trunc("posted_date", "month").isin(months))
         fact = pf.monthly_sku_fact(scope, ads, costs, products).persist()
         for m in months:
             write_partition(fact.filter(F.col("month") == F.lit(m)), facts_path, "month", m.isoformat())
         fact.unpersist()
-        if changed:
-            write_snapshot(spark.createDataFrame(current, "input int, n bigint, h string"), fp_path)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_partition(batch, lines_path, "batch", f"{batch_id:012d}")
+        restate(batch)
+
+    current = _fingerprint(products, costs, ads).collect()
+    previous = read_snapshot(spark, fp_path).collect() if list_commits(spark, fp_path) else []
+    if sorted(map(tuple, previous)) != sorted(map(tuple, current)):
+        stored = read_partitions(spark, lines_path, "batch", schemas.SETTLEMENT_LINES)
+        if stored is not None:
+            restate(stored)
+        write_snapshot(spark.createDataFrame(current, "input int, n bigint, h string"), fp_path)
 
     query = (settlement_stream(spark, landing, files_per_batch).writeStream
              .foreachBatch(handle).option("checkpointLocation", checkpoint)
