@@ -26,6 +26,8 @@ from ledgerloom.llm.corpus import WordCache, read_corpus, tokenizer_file, withou
 ID_BYTES = 4
 #: Windows that are balanced together: enough for an even result, few enough for a short merge.
 GROUP_WINDOWS = 64
+#: Words remembered by a worker, at some 200 bytes each: a corpus whose common words do not fit encodes them again and again.
+KNOWN_WORDS = 1_000_000
 
 
 @lru_cache(maxsize=2)
@@ -44,7 +46,7 @@ def _encoder(vocabulary: str) -> WordCache:
             found = library.encode(word, add_special_tokens=False).ids
         return pack(f"<{len(found)}I", *found)
 
-    ids = WordCache(encode)
+    ids = WordCache(encode, KNOWN_WORDS)
     return ids
 
 
