@@ -125,7 +125,8 @@ def profile(df: DataFrame, table_name: str, categories=()) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for f in fields:
         c, numeric = F.col(f.name), isinstance(f.dataType, NUMERIC)
-        aggs += [F.count(c).alias(f"{f.name}__filled"), F.approx_count_distinct(c, 0.02).alias(f"{f.name}__distinct"),
+        aggs += [F.count(c).alias(f"{f.name}__filled"), 
+                 F.hll_sketch_estimate(F.hll_sketch_agg(c.cast("string"))).alias(f"{f.name}__distinct"),
                  F.min(c).cast("string").alias(f"{f.name}__min"), F.max(c).cast("string").alias(f"{f.name}__max"),
                  (F.sum(c).cast("double") if numeric else F.first(nothing)).alias(f"{f.name}__sum"),
                  (F.avg(c).cast("double") if numeric else F.first(nothing)).alias(f"{f.name}__mean")]
