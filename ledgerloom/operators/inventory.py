@@ -123,7 +123,7 @@ def agent_purchase_rows(agency: DataFrame, account_id: int = 109) -> DataFrame:
     """Unlinked agent rows booked to ``account_id`` with yen per row and parsed date."""
     return agency.filter(F.col("transfer_id").isNull() & (F.col("account_id") == account_id)
                          & F.col("amount_foreign").isNotNull()).select(
-        "seller_id", "amount_foreign", parse_text_date("transaction_date").alias("_date"),
+        "seller_id", "amount_foreign", "cost_category", parse_text_date("transaction_date").alias("_date"),
         F.abs(foreign_to_yen("amount_foreign", "exchange_rate")).alias("yen"))
 
 
@@ -275,25 +275,27 @@ def cogs_schedule(values: DataFrame, agency: DataFrame, first_year: int = 2022,
                                    - F.col("closing")).cast("bigint"))
 
 
-def next_standard_cost(order_lines: DataFrame, payments: DataFrame) -> DataFrame:
+def overhead_rates(payments: DataFrame) -> DataFrame:
+    """Overhead per yen of goods, by seller and year: ``(paid - goods) / goods``, NULL without goods.
+
+    ``payments``: ``seller_id, fiscal_year, goods, paid``, where ``paid`` covers
+    the same goods plus their freight, inspection and fees.
+    """
+    return payments.select("seller_id", "fiscal_year", F.when(
+        F.col("goods") > 0, (F.col("paid") - F.col("goods")).cast("double") / F.col("goods")).alias("overhead_rate"))
+
+
+def next_standard_cost(order_lines: DataFrame, rates: DataFrame) -> DataFrame:
     """Next year's standard cost per SKU: weighted mean unit price x (1 + overhead rate).
 
     ``order_lines``: ``seller_id, fiscal_year, sku, quantity, unit_price``;
-    ``payments``: ``seller_id, fiscal_year, paid`` (yen actually paid, goods plus
-    freight and fees). The overhead rate is ``(paid - goods) / goods`` per
-    seller and year.
+    ``rates``: see :func:`overhead_rates`. Without a rate no overhead is added.
     """
-    goods = order_lines.groupBy("seller_id", "fiscal_year").agg(
-        F.sum(F.col("quantity") * F.col("unit_price")).alias("goods"))
-    rate = goods.join(payments, ["seller_id", "fiscal_year"], "left").select(
-        "seller_id", "fiscal_year", "goods",
-        F.try_divide(F.coalesce("paid", F.col("goods")) - F.col("goods"), F.col("goods"))
-        .alias("overhead_rate"))
     mean = order_lines.groupBy("seller_id", "fiscal_year", "sku").agg(
         F.sum("quantity").alias("quantity"),
         F.try_divide(F.sum(F.col("quantity") * F.col("unit_price")), F.sum("quantity"))
         .alias("mean_unit_price"))
-    out = mean.join(rate, ["seller_id", "fiscal_year"], "left")
+    out = mean.join(rates, ["seller_id", "fiscal_year"], "left")
     return out.select(
         "seller_id", (F.col("fiscal_year") + 1).alias("for_year"), "sku", "quantity",
         F.round("mean_unit_price", 4).alias("mean_unit_price"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,27 +55,30 @@ def payout_lines(bank_lines: DataFrame) -> DataFrame:
         "settlement_id", F.regexp_extract("description", PAYOUT_PATTERN, 1).cast("bigint"))
 
 
-def reconcile_settlements(lines: DataFrame, summary: DataFrame, bank_lines: DataFrame,
-                          window_days: int = 14) -> DataFrame:
-    """Raw total against journal net against bank receipts within ``window_days`` of the deposit."""
-    raw = (distinct_lines(lines).groupBy("seller_id", "settlement_id")
-           .agg(F.sum("amount").cast("bigint").alias("raw_total"),
-                F.max("deposit_date").alias("deposit_date")))
-    journal_net = (unpivot_buckets(summary).groupBy("seller_id", "settlement_id")
-                   .agg(F.sum("amount").cast("bigint").alias("journal_net")))
-    bank = bank_lines.select(F.col("seller_id").alias("_bs"), F.col("amount").alias("_ba"),
-                             parse_text_date("transaction_date").alias("_bd")).filter(F.col("_bd").isNotNull())
+def reconcile_settlements(summary: DataFrame, bank_lines: DataFrame, window_days: int = 14) -> DataFrame:
+    """Raw total against journal net against bank receipts within ``window_days`` of the deposit.
+
+    The summary holds everything needed from the lines. Bank lines are counted
+    per seller, amount and day first, so a very common amount adds at most one
+    row per day of the window to a settlement.
+    """
+    posted = [F.coalesce(F.col(b), F.lit(0)) for b in SETTLEMENT_BUCKETS]
+    raw = summary.select(
+        "seller_id", "settlement_id", "deposit_date", F.col("net_amount_check").alias("raw_total"),
+        F.when(reduce(lambda a, b: a | b, [p != 0 for p in posted]), reduce(lambda a, b: a + b, posted))
+        .cast("bigint").alias("journal_net"))
+    bank = (bank_lines.select(F.col("seller_id").alias("_bs"), F.col("amount").alias("_ba"),
+                              parse_text_date("transaction_date").alias("_bd"))
+            .filter(F.col("_bd").isNotNull()).groupBy("_bs", "_ba", "_bd").agg(F.count(F.lit(1)).alias("_n")))
     # band join: equal seller and amount, date within the window after the deposit
-    cand = (raw.join(bank, (raw["seller_id"] == bank["_bs"]) & (raw["raw_total"] == bank["_ba"])
-                     & (bank["_bd"] >= raw["deposit_date"])
-                     & (bank["_bd"] <= F.date_add(raw["deposit_date"], window_days)))
-            .groupBy("seller_id", "settlement_id").agg(F.count(F.lit(1)).cast("bigint").alias("candidates")))
-    out = (raw.join(journal_net, ["seller_id", "settlement_id"], "left")
-           .join(cand, ["seller_id", "settlement_id"], "left"))
+    out = (raw.join(bank, (raw["seller_id"] == bank["_bs"]) & (raw["raw_total"] == bank["_ba"])
+                    & (bank["_bd"] >= raw["deposit_date"])
+                    & (bank["_bd"] <= F.date_add(raw["deposit_date"], window_days)), "left")
+           .groupBy("seller_id", "settlement_id", "raw_total", "journal_net")
+           .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("candidates")))
     journal_status = (F.when(F.col("journal_net").isNull(), "missing")
                       .when(F.col("journal_net") == F.col("raw_total"), "equal").otherwise("differs"))
-    n = F.coalesce(F.col("candidates"), F.lit(0)).cast("bigint")
-    out = out.withColumn("journal_status", journal_status).withColumn("candidates", n)
+    out = out.withColumn("journal_status", journal_status)
     bank_status = (F.when(F.col("raw_total") <= 0, "negative")
                    .when((F.col("candidates") > 0) & (F.col("journal_status") == "equal"), "received")
                    .when(F.col("candidates") > 0, "differs").otherwise("unpaid"))

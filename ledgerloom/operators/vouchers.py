@@ -150,16 +150,22 @@ def true_up(journal: DataFrame, targets: DataFrame, account: str = "inventory")
                       (F.col("gap") - F.coalesce("_prev_gap", F.lit(0))).cast("bigint").alias("entry"))
 
 
-def filed_balances(journal: DataFrame, chart: DataFrame) -> DataFrame:
-    """Balances per external account id as the filing ledger holds them.
+def filed_totals(journal: DataFrame, chart: DataFrame) -> DataFrame:
+    """Totals per year, external account id and side as the filing ledger holds them.
 
     Only vouchers that export (balanced and fully mapped) reach the filing
     ledger, so this is what the other ledger shows after every export.
     """
     v = validate_vouchers(journal, chart, None).filter(F.col("status") == "written")
-    legs = v.select("seller_id", F.inline("details"))
-    return legs.groupBy("seller_id", F.col("account_item_id").alias("external_id")).agg(
-        F.sum(signed("entry_side", "amount")).cast("bigint").alias("balance"))
+    legs = v.select("seller_id", "fiscal_year", F.inline("details"))
+    return legs.groupBy("seller_id", "fiscal_year", F.col("account_item_id").alias("external_id"), "entry_side").agg(
+        F.sum("amount").cast("bigint").alias("amount_jpy"))
+
+
+def filed_balances(totals: DataFrame) -> DataFrame:
+    """Balances per external account id from the filing ledger's totals."""
+    return totals.groupBy("seller_id", "external_id").agg(
+        F.sum(signed("entry_side", "amount_jpy")).cast("bigint").alias("balance"))
 
 
 def income_true_up(journal: DataFrame, chart: DataFrame, filed: DataFrame, is_adjustment,

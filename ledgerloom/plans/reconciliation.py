@@ -68,15 +68,29 @@ def reconcile_card_billing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Our trial balance against the filing ledger's balances after every year's export."""
+    """Our balances and net income against the filing ledger's after every year's export.
+
+    Rows of ``measure`` ``balance`` stand for an external account, those of
+    ``net_income`` for a fiscal year. Undated legs stand in no balance yet,
+    neither in ours nor in the other ledger's.
+    """
     f = Feeds(spark, data_dir)
-    # read by two branches: our trial balance and what the filing ledger holds
-    # undated legs stand in no balance yet, neither in ours nor in the other ledger's
+    # read by three branches: our balances, our income and what the filing ledger holds
     journal = checkpointed(journal_from_feeds(f).filter(F.col("journal_date").isNotNull()))
-    ours = st.trial_balance(journal)
-    theirs = vo.filed_balances(journal, f.chart)
-    mapping = f.chart.select("account_name", F.col("external_item_id").alias("external_id"))
-    return rc.reconcile_balances(ours, theirs, mapping)
+    return compared_with_filed(journal, f.chart)
+
+
+def compared_with_filed(journal: DataFrame, chart: DataFrame) -> DataFrame:
+    """Balances and net income of a dated journal against those of its exported vouchers."""
+    filed = checkpointed(vo.filed_totals(journal, chart))
+    mapping = chart.select("account_name", F.col("external_item_id").alias("external_id"))
+    balances = rc.reconcile_balances(st.trial_balance(journal), vo.filed_balances(filed), mapping)
+    # accounts that share an external id also share their category, so any of them tells it
+    named = mapping.groupBy("external_id").agg(F.min("account_name").alias("account_name"))
+    incomes = rc.reconcile_income(st.net_income(journal, chart),
+                                  st.net_income(filed.join(named, "external_id"), chart))
+    return (balances.withColumn("measure", F.lit("balance"))
+            .unionByName(incomes.withColumn("measure", F.lit("net_income")), allowMissingColumns=True))
 
 
 def diff_journals(spark: SparkSession, data_dir: str) -> DataFrame:

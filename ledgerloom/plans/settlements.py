@@ -21,8 +21,7 @@ def cutoff_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = Feeds(spark, data_dir)
-    lines = feeds.settlement_lines
-    return se.reconcile_settlements(lines, jr.summarize_settlements(lines), feeds.bank_lines)
+    return se.reconcile_settlements(jr.summarize_settlements(feeds.settlement_lines), feeds.bank_lines)
 
 
 def unlinked_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,7 +132,7 @@ def test_moved_entries_keep_dates_that_do_not_parse(spark, odd_dir, out_dir):
 
 
 def test_balances_agree_with_the_filing_ledger_but_for_what_was_rejected(spark, small_dir, out_dir):
-    found = reconciliation.reconcile_balances(spark, small_dir)
+    found = reconciliation.reconcile_balances(spark, small_dir).filter("measure = 'balance'")
     assert found.filter("agrees").count()
     feeds, journal = statements._ctx(spark, small_dir)
     undated = journal.filter(F.col("journal_date").isNull()).count()
