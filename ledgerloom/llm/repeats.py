@@ -120,7 +120,7 @@ class Shard:
         """Runs of passages with the same smallest q-gram: ``first`` and ``end`` of their starts, and that gram."""
         n, length = len(self.codes), self.length
         self.hashes = np.zeros(max(0, n - GRAM + 1), np.uint64)
-        firsts, grams, last = [], [], None
+        firsts, grams, last = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], None
         for at in range(0, n - length + 1, CHUNK):
             stop = min(at + CHUNK, n - length + 1)
             hashes = gram_hashes(self.codes[at:stop + length - 1])
@@ -136,18 +136,14 @@ class Shard:
         # runs also end with their document; what begins in the last bytes of one is no passage
         long = self.sizes >= length
         heads, limits = self.starts[long], (self.starts + self.sizes - length + 1)[long]
-        cut = np.zeros(n + 1, bool)
-        smallest = np.zeros(n + 1, np.uint64)
-        for first, gram in zip(firsts, grams):
-            cut[first], smallest[first] = True, gram
-        smallest[heads] = self.smallest_grams(heads)
-        cut[heads] = cut[limits] = True
-        cuts = np.flatnonzero(cut)
+        firsts, grams = np.concatenate(firsts), np.concatenate(grams)
+        cuts = np.unique(np.concatenate([firsts, heads, limits]))
         doc = np.searchsorted(self.starts, cuts, "right") - 1
         inside = (cuts < (self.starts + self.sizes - length + 1)[doc]) if len(doc) else np.zeros(0, bool)
         self.first, self.doc = cuts[inside], doc[inside]
         self.end = np.append(cuts[1:], n)[inside]
-        self.gram = smallest[self.first]
+        self.gram = grams[np.minimum(np.searchsorted(firsts, self.first), len(grams) - 1)]
+        self.gram[np.searchsorted(self.first, heads)] = self.smallest_grams(heads)
         # a segment's bytes are covered by q-grams from its start and one at its end
         tail = self.end + length - 1 - GRAM
         content = self.gram + (self.end - self.first).astype(np.uint64)
@@ -222,12 +218,13 @@ class Shard:
         passage[order] = np.cumsum(np.append(False, prints[order][1:] != prints[order][:-1])[:len(order)])
         earliest = self.earliest(passage, docs, len(seen))
         known = places[seen[passage] | (self.rank[docs] > earliest[passage])]
+        self.hashes = None  # the largest array, and done with
         change = np.zeros(len(self.codes) + 1, np.int32)
         np.add.at(change, self.first[self.repeated], 1)
         np.add.at(change, self.end[self.repeated] + self.length - 1, -1)
         np.add.at(change, known, 1)
         np.add.at(change, known + self.length, -1)
-        gone = np.cumsum(change[:-1]) > 0
+        gone = np.cumsum(change[:-1], out=change[:-1]) > 0
         rows = []
         for start, size in zip(self.starts, self.sizes):
             mask = gone[start:start + size]
