@@ -175,11 +175,27 @@ def test_vector_links_match_all_pairs(spark):
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     near = unit @ unit.T >= 0.9
     found = {row["vec_id"]: row for row in vectors.near_duplicate_vectors(frame).collect()}
-    got = sum(found[k]["n_links"] for k in range(240))
-    assert 0.9 * (near.sum() - 240) <= got <= near.sum() - 240
+    assert [found[k]["n_links"] for k in range(240)] == (near.sum(axis=1) - 1).tolist()
+    expected = components(range(240), np.argwhere(near).tolist())
+    assert {k: found[k]["component_id"] for k in range(240)} == expected
     assert all(found[i]["n_links"] == 0 and found[i]["component_id"] == i and found[i]["kept"] for i, _ in odd)
 
 
+def test_an_original_links_with_thousands_of_noisy_copies(spark):
+    rng = np.random.default_rng(10)
+    original = rng.standard_normal(384)
+    original /= np.linalg.norm(original)
+    noise = rng.standard_normal((3000, 384))
+    noise -= np.outer(noise @ original, original)
+    noise /= np.linalg.norm(noise, axis=1, keepdims=True)
+    copies = 0.92 * original + np.sqrt(1 - 0.92 ** 2) * noise  # hardly any two of them link
+    frame = spark.createDataFrame([(k, row.tolist()) for k, row in enumerate([original, *copies])],
+                                  "vec_id long, embedding array<double>")
+    found = vectors.near_duplicate_vectors(frame).collect()
+    assert {row["component_id"] for row in found} == {0}
+    assert {row["n_links"] for row in found if row["vec_id"] == 0} == {3000}
+
+
 def test_benchmark_words_match_brute_force(spark, docs, empty):
     draw = random.Random(7)
     items = [(k, " ".join(draw.choice(["one", "two", "Three", "fünf"]) for _ in range(n)))
