@@ -241,6 +241,25 @@ def test_private_data_patterns_and_masking(spark):
     assert masked[51] is None and masked[52] == ""
 
 
+def test_private_data_without_a_sure_pattern_is_masked(spark):
+    # people, addresses, numbers and passwords are made up for the test
+    masked = {
+        "password = hunter2abc": "password = [SECRET]",
+        "Wi-Fi password: correct-horse-battery.": "Wi-Fi password: [SECRET].",
+        "pwd='two words'": "pwd='[SECRET]'",
+        "My name is John Smith and I live at 12 Baker Street": "My name is [NAME] and I live at [ADDRESS]",
+        "Dear Zorana Quillfeather, call 555-123-4567": "Dear [NAME], call [NATIONAL_PHONE]",
+        "Herr Müller, Hauptstraße 5, 10115 Berlin, Telefon 030 1234567":
+            "Herr [NAME], [ADDRESS], Telefon [NATIONAL_PHONE]",
+        "The secret of happiness is unknown. The Old House stood on Green Hill for 12 Years, since 12.05.2004.": None}
+    # a form of secret that fills the corpus must not rule out the others
+    tokens = [f'token = "{hashlib.sha1(str(k).encode()).hexdigest()}"' for k in range(300)]
+    frame = spark.createDataFrame(list(enumerate([*masked, *tokens])), "doc_id long, text string")
+    found = {row["doc_id"]: row["text"] for row in private_data.redact(frame).collect()}
+    assert [found[k] for k in range(len(masked))] == [after or before for before, after in masked.items()]
+    assert {found[k] for k in range(len(masked), len(found))} == {'token = "[SECRET]"'}
+
+
 def test_license_phrases_and_notices(spark):
     texts = ["Under the MIT license, under the mit-license. CC BY-NC", None, "", "cc by ncx",
              "Permission is hereby granted, free of charge, to any person (x) obtaining a copy of this software"]
