@@ -114,9 +114,10 @@ NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.Do
 
 
 def profile(df: DataFrame, table_name: str, categories=()) -> DataFrame:
-    """Per column: rows, filled, fill rate, distinct values (estimated), min, max, sum and mean.
+    """Per column: rows, filled, fill rate, distinct values, min, max, sum and mean.
 
-    All of it comes from one aggregate pass. A column named in ``categories``
+    Distinct values are counted exactly, by one grouping of (column, value) pairs;
+    the other figures come from one aggregate pass. A column named in ``categories``
     gets one row for each of its values instead, with ``value`` and
     ``value_count`` next to the column's figures; both are NULL elsewhere.
     """
@@ -125,22 +126,30 @@ def profile(df: DataFrame, table_name: str, categories=()) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for f in fields:
         c, numeric = F.col(f.name), isinstance(f.dataType, NUMERIC)
-        aggs += [F.count(c).alias(f"{f.name}__filled"), 
-                 F.hll_sketch_estimate(F.hll_sketch_agg(c.cast("string"))).alias(f"{f.name}__distinct"),
+        aggs += [F.count(c).alias(f"{f.name}__filled"),
                  F.min(c).cast("string").alias(f"{f.name}__min"), F.max(c).cast("string").alias(f"{f.name}__max"),
                  (F.sum(c).cast("double") if numeric else F.first(nothing)).alias(f"{f.name}__sum"),
                  (F.avg(c).cast("double") if numeric else F.first(nothing)).alias(f"{f.name}__mean")]
-    figures = {"filled": "filled", "distinct": "distinct_values", "min": "min_value", "max": "max_value",
+    figures = {"filled": "filled", "min": "min_value", "max": "max_value",
                "sum": "sum", "mean": "mean"}
     stats = df.agg(*aggs).select(F.lit(table_name).alias("table_name"), F.col("__rows").alias("rows"), F.inline(F.array(*[
         F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
                  *[F.col(f"{f.name}__{short}").alias(name) for short, name in figures.items()]) for f in fields])))
     stats = stats.withColumn("fill_rate", F.try_divide("filled", "rows"))
+
+    def value_counts(columns: dict) -> DataFrame:
+        pairs = df.select(F.inline(F.array(*[F.struct(F.lit(name).alias("column_name"), c.cast("string").alias("value"))
+                                             for name, c in columns.items()])))
+        return pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("value_count"))
+
+    # adding zero makes -0.0 and 0.0 one value
+    values = {f.name: F.col(f.name) + F.lit(0.0) if isinstance(f.dataType, (T.FloatType, T.DoubleType)) else F.col(f.name)
+              for f in fields}
+    distinct = value_counts(values).groupBy("column_name").agg(F.count("value").alias("distinct_values"))
+    stats = stats.join(distinct, "column_name", "left").withColumn("distinct_values", F.coalesce("distinct_values", F.lit(0)))
     named = [f.name for f in fields if f.name in categories]
     if named:
-        pairs = df.select(F.inline(F.array(*[F.struct(F.lit(name).alias("column_name"),
-                                                      F.col(name).cast("string").alias("value")) for name in named])))
-        counts = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("value_count"))
+        counts = value_counts({name: F.col(name) for name in named})
         stats = stats.join(counts, "column_name", "left")
     else:
         stats = stats.withColumns({"value": F.lit(None).cast("string"), "value_count": F.lit(None).cast("bigint")})

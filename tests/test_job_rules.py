@@ -85,6 +85,13 @@ def test_a_column_profile_counts_every_category_value(spark):
     assert found["n", None]["sum"] == 4005 and found["kind", "v1"]["fill_rate"] == 89 / 90
 
 
+def test_a_column_profile_counts_distinct_values_exactly(spark):
+    df = spark.range(50_000).selectExpr("id", "id % 49999 as nearly", "if(id % 2 = 0, 0.0D, -0.0D) as zero",
+                                        "cast(null as string) as nothing")
+    found = {r["column_name"]: r["distinct_values"] for r in au.profile(df, "t").collect()}
+    assert found == {"id": 50_000, "nearly": 49_999, "zero": 1, "nothing": 0}
+
+
 def test_figures_are_reported_unfiled_until_they_are_filed(spark, small_dir, out_dir):
     first = audits.check_expected(spark, small_dir, out_dir=out_dir)
     assert {r["outcome"] for r in first.collect()} == {"not_filed"}
