@@ -21,15 +21,15 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.corpus import WordCache, read_corpus
 from ledgerloom.llm.toxicity import held_out
 
-WORDS = re.compile(r"[^\W\d_]+")
+#: Longer runs of letters, as in scripts without spaces, are labelled in pieces.
+WORDS = re.compile(r"[^\W\d_]{1,24}")
 UNKNOWN = "und"
 #: Words that are labelled together; longer texts are labelled in stretches of this length.
 STRETCH = 64
 
 
 def word_features(word: str) -> list[str]:
-    """Affixes, inner n-grams and the word itself; ^ and $ mark its ends. Long words count by their ends."""
-    word = word if len(word) <= 24 else word[:12] + word[-12:]
+    """Affixes, inner n-grams and the word itself; ^ and $ mark its ends."""
     marked = f"^{word}$"
     grams = [marked[k:k + n] for n in (2, 3, 4) for k in range(len(marked) - n + 1)]
     return [*set(grams), "=" + word]

@@ -284,6 +284,13 @@ def test_languages_of_held_out_and_mixed_texts(spark, data_root):
     assert {r["lang_pred"] for r in languages.identify_languages(odd, None).collect()} == {"und"}
 
 
+def test_the_middle_of_a_text_without_spaces_counts():
+    # two made-up languages with letters of their own
+    model = languages.fit([("ab", ["abab", "baba", "abba"] * 60), ("xy", ["xyxy", "yxyx", "xyyx"] * 60)])
+    shares = model.shares(["ab" * 6 + "xy" * 2000 + "ab" * 6], corpus.WordCache(model.emission))
+    assert model.languages == ["ab", "xy"] and shares[0, 1] > 0.9
+
+
 def test_forward_backward_sums_over_all_labelings():
     rng = np.random.default_rng(9)
     scores, moves = rng.standard_normal((1, 4, 2)), rng.standard_normal((2, 2))
