@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 import zipfile
 from pathlib import Path
 
@@ -12,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 import ledgerloom
+from ledgerloom.session import checkpoint_root
 
 
 _shared_with: set[str] = set()
@@ -36,6 +38,16 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def stored_table(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and read it back.
+
+    Like a checkpoint, but Spark then knows the table's size and can choose joins by it.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer's vocabulary file; ``folder`` defaults to TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
