@@ -32,9 +32,16 @@ def share_package(spark: SparkSession) -> None:
         _shared_with.add(context.applicationId)
 
 
+#: Rows handed to a Python worker at once. Texts are long, and each is held several times on its way.
+ROWS_AT_ONCE = 1000
+
+
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """The landed table ``name`` of one data folder."""
+    """The landed table ``name`` of one data folder; keeps the batches of Python workers small from then on."""
     share_package(spark)
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(batch)) <= ROWS_AT_ONCE:
+        spark.conf.set(batch, str(ROWS_AT_ONCE))
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -48,6 +55,14 @@ def stored_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``df`` is called so."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer's vocabulary file; ``folder`` defaults to TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -156,8 +156,20 @@ class Benchmark:
         return window, origin[index.locate(rows)]
 
 
-#: Documents that share an index.
-SHARD = 2000
+#: Characters of text that share an index; a longer document has one of its own.
+SHARD_CHARS = 8_000_000
+
+
+def shards(texts: pd.Series):
+    """Cut texts into stretches of bounded length, as slices."""
+    start, size = 0, 0
+    for at, text in enumerate(texts):
+        length = len(text or "")
+        if size and size + length > SHARD_CHARS:
+            yield slice(start, at)
+            start, size = at, 0
+        size += length
+    yield slice(start, len(texts))
 
 
 def scan(known: Benchmark, texts: list[str | None]) -> tuple[list[int], list[list[tuple[int, int]]], list[list[str]]]:
@@ -211,8 +223,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_
 
     def searched(batches):
         for batch in batches:
-            for start in range(0, len(batch), SHARD):
-                shard = batch.iloc[start:start + SHARD]
+            for part in shards(batch["text"]):
+                shard = batch.iloc[part]
                 sizes, spans, items = scan(known, shard["text"])
                 yield pd.DataFrame({"id": shard["id"], "n_words": sizes, "items": items,
                                     "n_hit": [sum(end - first for first, end in found) for found in spans],
@@ -243,8 +255,8 @@ def cut_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_b
     @F.pandas_udf("string")
     def cut(texts: pd.Series) -> pd.Series:
         cleaned = []
-        for start in range(0, len(texts), SHARD):
-            shard = texts.iloc[start:start + SHARD]
+        for part in shards(texts):
+            shard = texts.iloc[part]
             cleaned += [cut_words(text, spans) if spans else text for text, spans in zip(shard, scan(known, shard)[1])]
         return pd.Series(cleaned, dtype=object)
 

@@ -201,7 +201,9 @@ def occurrences(outlines: DataFrame) -> DataFrame:
 def equivalence_classes(outlines: DataFrame) -> DataFrame:
     """Classes that span most pages of their host, as arrays: ``token``, ``class``, ``rank``, ``size`` and ``is_text``."""
     sizes = outlines.groupBy("host").agg(F.count(F.lit(1)).alias("of_host")).where(F.col("of_host") >= TEMPLATE_PAGES)
-    common = occurrences(outlines).join(sizes, "host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("of_host"))
+    # texts of single pages go before the join, since there are as many as pages
+    seen = occurrences(outlines).where(F.col("pages") >= TEMPLATE_SHARE * TEMPLATE_PAGES)
+    common = seen.join(sizes, "host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("of_host"))
     # no longer than a page of the host divided by the share
     members = F.sort_array(F.collect_list(F.struct("position", "token", "is_text")))
     classes = common.groupBy("host", "mark", "n", "pages").agg(members.alias("members")).where(F.size("members") > 1)

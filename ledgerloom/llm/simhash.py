@@ -170,14 +170,20 @@ def without_near_duplicates(docs: DataFrame, shingle: int, max_bits: int, id_col
                             text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id.
 
-    Of rows that share an id one stays; rows without an id all stay.
+    Of rows that share an id one stays, the one with the smallest text; rows
+    without an id all stay.
     """
     groups = near_duplicates(docs, shingle, max_bits, id_col, text_col)
     copies = groups.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(
         F.max(F.col(id_col) == F.col("component_id")).alias("_first")).where(~F.col("_first")).select(id_col)
-    row = F.coalesce(F.col(id_col).cast("string"), F.concat(F.lit("row "), F.monotonically_increasing_id()))
-    return docs.join(copies, id_col, "left_anti").select(*(F.col(f"`{name}`") for name in docs.columns)).withColumn(
-        "_row", row).dropDuplicates(["_row"]).drop("_row")
+    columns = [F.col(f"`{name}`") for name in docs.columns]
+    kept = docs.join(copies, id_col, "left_anti").select(*columns)
+    # only ids that come up again need their rows compared
+    repeated = groups.groupBy(id_col).count().where(f"count > 1 and `{id_col}` is not null").select(id_col)
+    row = F.struct(*columns)
+    one = kept.join(repeated, id_col, "left_semi").groupBy(id_col).agg(
+        F.min_by(row, F.struct(text_col, F.to_json(row))).alias("row")).select("row.*")
+    return kept.join(repeated, id_col, "left_anti").select(*columns).unionAll(one)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,11 +15,11 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegression
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.corpus import read_corpus
+from ledgerloom.llm.corpus import free_name, read_corpus
 from ledgerloom.session import checkpointed
 
 WORDS = re.compile(r"[^\W\d_]+")
@@ -29,11 +29,15 @@ UNMASK = str.maketrans("013457@$!", "oieastasi")
 SECOND_PERSON = frozenset("you your yours du dich dir dein deine ihr euch tu te toi ton ta vous votre tú ti usted "
                           "ustedes vosotros".split())
 NEAR = 5
+#: Columns that the models add, named so that tables are unlikely to have them.
+FEATURES, PROBABILITY, RAW, PREDICTED, AT, CALIBRATED = (
+    f"_toxicity_{name}" for name in ["features", "probability", "raw", "predicted", "at", "calibrated"])
 #: By byte: 0 other, 1 capital, 2 letter, 3 digit, 4 punctuation, 5 exclamation or question mark.
 BYTE_KINDS = np.array([1 if 65 <= b <= 90 else 2 if 97 <= b <= 122 or b >= 128 else 3 if 48 <= b <= 57 else
                        5 if b in b"!?" else 4 if 32 < b < 127 else 0 for b in range(256)], np.uint8)
-#: A word enters the lexicon when this share of toxic texts holds it, and this many times as many as of the others.
-LEXICON_SHARE, LEXICON_RATIO = 0.02, 8.0
+#: A word enters the lexicon when it is this many times as frequent in toxic texts as in others, and when a
+#: likelihood-ratio test (chi-squared, one degree of freedom) gives at least this value, about one in 100,000 by chance.
+LEXICON_RATIO, LEXICON_TEST = 8.0, 20.0
 
 
 def features(text: str | None, lexicon: frozenset) -> list[float]:
@@ -52,31 +56,27 @@ def features(text: str | None, lexicon: frozenset) -> list[float]:
 
 @dataclass
 class ToxicityModel:
-    """A learned lexicon, trees over the features, and the steps of the calibration."""
+    """A learned lexicon, trees over the features, and their calibration; without trees, one score for all."""
 
     lexicon: frozenset
     trees: GBTClassificationModel | None
-    edges: list[float]
-    levels: list[float]
+    calibration: IsotonicRegressionModel | None
+    share: float
 
-    def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """``docs`` with a column ``toxicity`` from 0 to 1; NULL and empty texts are scored like any other."""
+    def score(self, docs: DataFrame, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
+        """``docs`` with a column ``score_col`` from 0 to 1; NULL and empty texts are scored like any other."""
+        kept = [F.col(f"`{name}`") for name in docs.columns if name != score_col]
         if self.trees is None:
-            return docs.withColumn("toxicity", F.lit(self.levels[0]))
+            return docs.select(*kept, F.lit(self.share).alias(score_col))
         lexicon = self.lexicon
 
         @F.pandas_udf("array<double>")
         def measured(texts: pd.Series) -> pd.Series:
             return pd.Series([features(text, lexicon) for text in texts], dtype=object)
 
-        @F.pandas_udf("double")
-        def calibrated(raw: pd.Series) -> pd.Series:
-            return pd.Series(np.interp(raw, edges, levels))
-
-        edges, levels = self.edges, self.levels
-        raw = self.trees.transform(docs.withColumn("_features", array_to_vector(measured(text_col))))
-        kept = [F.col(f"`{name}`") for name in docs.columns if name != "toxicity"]
-        return raw.select(*kept, calibrated(vector_to_array("_probability")[1]).alias("toxicity"))
+        raw = self.trees.transform(docs.withColumn(FEATURES, array_to_vector(measured(text_col))))
+        scored = self.calibration.transform(raw.withColumn(AT, vector_to_array(PROBABILITY)[1]))
+        return scored.select(*kept, F.col(CALIBRATED).alias(score_col))
 
 
 def held_out(id_col: str) -> Column:
@@ -88,17 +88,18 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 20_000, id_col: str
           label_col: str = "toxic", seed: int = 7) -> ToxicityModel:
     """Learn from at most ``sample`` labelled documents, drawn by a hash of their ids.
 
-    Copies of a text teach once. Rows without id or label are left out. Without
-    labels of both kinds every score is the share of toxic labels, or 0.
+    Labels above 0 are toxic; of several labels for an id or a text the highest
+    counts, and copies of a text teach once. Rows without id or label are left
+    out. Without labels of both kinds every score is the share of toxic labels, or 0.
     """
     drawn = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")).dropDuplicates(["id"]).orderBy(
-        F.xxhash64("id"), "id").limit(sample)
+        F.col(id_col).alias("id"), (F.col(label_col) > 0).cast("double").alias("label")).groupBy("id").agg(
+        F.max("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(sample)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(drawn), "id")
-    texts = checkpointed(texts.withColumn("_copy", F.xxhash64("text")).dropDuplicates(["_copy"]).select("text", "label"))
+    texts = checkpointed(texts.groupBy("text").agg(F.max("label").alias("label")))
     sizes = {row["label"]: row["count"] for row in texts.groupBy("label").count().collect()}
     if len(sizes) < 2:
-        return ToxicityModel(frozenset(), None, [], [float(next(iter(sizes), 0.0))])
+        return ToxicityModel(frozenset(), None, None, float(next(iter(sizes), 0.0)))
 
     def counted(batches):
         for batch in batches:
@@ -111,9 +112,14 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 20_000, id_col: str
     counts = texts.mapInPandas(counted, "word string, toxic boolean, n long").groupBy("word").agg(
         F.sum(F.when(F.col("toxic"), F.col("n")).otherwise(0)).alias("toxic"),
         F.sum(F.when(F.col("toxic"), 0).otherwise(F.col("n"))).alias("other"))
-    ratio = (F.col("toxic") / sizes[1.0]) / ((F.col("other") + 1) / sizes[0.0])
+    n = sum(sizes.values())
+    seen, ratio = F.col("toxic") + F.col("other"), (F.col("toxic") / sizes[1.0]) / ((F.col("other") + 1) / sizes[0.0])
+    # twice the logarithm of how much better the two shares explain the counts than one share for all texts does
+    test = 2 * sum(F.when(part > 0, part * F.log(part * n / (whole * size))).otherwise(0.0) for part, whole, size in [
+        (F.col("toxic"), seen, sizes[1.0]), (F.col("other"), seen, sizes[0.0]),
+        (sizes[1.0] - F.col("toxic"), n - seen, sizes[1.0]), (sizes[0.0] - F.col("other"), n - seen, sizes[0.0])])
     lexicon = frozenset(row["word"] for row in counts.where(
-        (F.col("toxic") >= max(2, LEXICON_SHARE * sizes[1.0])) & (ratio >= LEXICON_RATIO)).select("word").collect())
+        (ratio >= LEXICON_RATIO) & (test >= LEXICON_TEST)).select("word").collect())
 
     def measured(batches):
         for batch in batches:
@@ -121,17 +127,16 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 20_000, id_col: str
                                 "label": batch["label"], "part": batch["text"].map(lambda t: len(t or "") % 4)})
 
     rows = checkpointed(texts.mapInPandas(measured, "features array<double>, label double, part int").withColumn(
-        "_features", array_to_vector("features")).coalesce(2))
-    # names of its own, so that the model also runs on tables that have columns such as "prediction"
-    learner = GBTClassifier(featuresCol="_features", labelCol="label", predictionCol="_predicted", maxIter=15,
-                            maxDepth=3, seed=seed).setProbabilityCol("_probability").setRawPredictionCol("_raw")
-    trees = learner.fit(rows.where("part > 0"))
-    # the calibration sees rows that the trees have not; without any it falls back on theirs
-    fresh = rows.where("part = 0")
+        FEATURES, array_to_vector("features")).coalesce(2))
+    learner = GBTClassifier(featuresCol=FEATURES, labelCol="label", predictionCol=PREDICTED, maxIter=15, maxDepth=3,
+                            seed=seed).setProbabilityCol(PROBABILITY).setRawPredictionCol(RAW)
+    # the calibration sees rows that the trees have not; where a part lacks rows, both see all
+    taught, fresh = rows.where("part > 0"), rows.where("part = 0")
+    trees = learner.fit(taught if taught.take(1) else rows)
     scored = trees.transform(fresh if fresh.take(1) else rows)
-    steps = IsotonicRegression(featuresCol="_at", labelCol="label").fit(
-        scored.withColumn("_at", vector_to_array("_probability")[1]))
-    return ToxicityModel(lexicon, trees, [float(x) for x in steps.boundaries], [float(x) for x in steps.predictions])
+    calibration = IsotonicRegression(featuresCol=AT, labelCol="label", predictionCol=CALIBRATED).fit(
+        scored.withColumn(AT, vector_to_array(PROBABILITY)[1]))
+    return ToxicityModel(lexicon, trees, calibration, 0.0)
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
