@@ -26,6 +26,40 @@ def not_in_target(rows: DataFrame, target: DataFrame, keys) -> DataFrame:
     return rows.join(held, same, "left_anti")
 
 
+def import_status(rows: DataFrame, existing: DataFrame, keys, unusable, unusable_status: str = "rejected",
+                  id_col: str = "id") -> DataFrame:
+    """Give every row of an import one ``status``, so that nothing is added twice or lost unseen.
+
+    In this order: ``unusable_status`` where ``unusable`` holds, ``exists`` if
+    ``existing`` holds an equal row, ``added`` for the smallest id among equal rows,
+    ``repeated`` for the others. Rows are equal when all ``keys`` are, NULL being
+    equal to NULL. Repeats are found by grouping, not within one window, so a
+    line that repeats very often does not fill a task.
+    """
+    equal = F.struct(*keys)  # structs with NULLs in the same places are equal
+    usable = rows.filter(~unusable).groupBy(equal.alias("_equal")).agg(F.min(id_col).alias("_first"))
+    held = existing.select(equal.alias("_equal")).distinct().withColumn("_held", F.lit(True))
+    known = usable.join(held, "_equal", "left").withColumnRenamed("_equal", "_known")
+    marked = rows.withColumn("_equal", F.when(~unusable, equal))
+    status = (F.when(F.col("_known").isNull(), unusable_status).when(F.col("_held"), "exists")
+              .when(F.col(id_col) == F.col("_first"), "added").otherwise("repeated"))
+    return marked.join(known, marked["_equal"] == known["_known"], "left").withColumn("status", status).drop(
+        "_equal", "_known", "_first", "_held")
+
+
+def restore_links(current: DataFrame, backup: DataFrame, columns, key: str = "id") -> DataFrame:
+    """Bring back lost values of ``columns``: the backup's value wins where it has one.
+
+    All other columns stay. ``restored`` lists the columns whose value changed.
+    """
+    old = backup.select(F.col(key).alias("_key"), *[F.col(c).alias(f"_old_{c}") for c in columns])
+    joined = current.join(old, current[key] == old["_key"], "left")
+    changed = F.array_compact(F.array(*[
+        F.when(F.col(f"_old_{c}").isNotNull() & ~F.col(f"_old_{c}").eqNullSafe(F.col(c)), c) for c in columns]))
+    return joined.select(*[F.coalesce(f"_old_{c}", c).alias(c) if c in columns else F.col(c) for c in current.columns],
+                         changed.alias("restored"))
+
+
 def assign_ids(rows: DataFrame, existing: DataFrame, order, id_col: str = "id", out: str = "new_id") -> DataFrame:
     """Consecutive ids after the existing maximum, in ``order`` (see ``assign_consecutive``)."""
     start = existing.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]

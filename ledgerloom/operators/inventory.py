@@ -9,7 +9,8 @@ from ledgerloom.functions.dates import BOOKS_END, month_end, month_start, parse_
 from ledgerloom.functions.money import foreign_to_yen, round_yen
 from ledgerloom.operators.joins import covering_join, effective_join
 from ledgerloom.operators.legs import account_by_name, two_legs
-from ledgerloom.schemas import JOURNAL_COLUMNS
+from ledgerloom.operators.windows import latest_per_key
+from ledgerloom.schemas import JOURNAL_COLUMNS, SHEET_CHANGES
 
 ITEM_KEYS = ["seller_id", "fnsku", "asin", "msku", "disposition"]
 
@@ -50,9 +51,13 @@ def summarize_movements(events: DataFrame) -> DataFrame:
                       *MOVEMENT_COLUMNS)
 
 
-def roll_forward(events: DataFrame, books_end=BOOKS_END) -> DataFrame:
+def roll_forward(events: DataFrame, books_end=BOOKS_END, carried: DataFrame | None = None) -> DataFrame:
     """Monthly opening and closing quantity per item on a true calendar.
 
+    ``carried`` holds closing balances of another source to start from: the item
+    keys, ``month`` and ``ending_balance``, one month before the first event month at
+    the latest. Those months are not returned.
+
     Months run from the item's first event month to ``books_end``. A month
     has a row when the item moved in it or its opening balance is non-zero;
     idle stretches are filled by expanding each event month forward to the
@@ -65,9 +70,14 @@ def roll_forward(events: DataFrame, books_end=BOOKS_END) -> DataFrame:
                              F.coalesce("quantity", F.lit(0)).alias("_qty"))
                .filter(F.col("month") <= last_month)
                .groupBy(*ITEM_KEYS, "month").agg(F.sum("_qty").cast("bigint").alias("net_change")))
+    if carried is not None:
+        monthly = monthly.withColumn("_carried", F.lit(False)).unionByName(carried.select(
+            *ITEM_KEYS, "month", F.col("ending_balance").alias("net_change"), F.lit(True).alias("_carried")))
+    else:
+        monthly = monthly.withColumn("_carried", F.lit(False))
     w = Window.partitionBy(*ITEM_KEYS).orderBy("month")
     running = monthly.select(
-        *ITEM_KEYS, "month", "net_change",
+        *ITEM_KEYS, "month", "net_change", "_carried",
         F.sum("net_change").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         .cast("bigint").alias("ending_balance"),
         F.lead("month").over(w).alias("_next"))
@@ -76,10 +86,10 @@ def roll_forward(events: DataFrame, books_end=BOOKS_END) -> DataFrame:
     gap_to = F.coalesce(F.add_months("_next", -1), last_month)
     span_end = F.when(F.col("ending_balance") != 0, gap_to).otherwise(F.col("month"))
     expanded = running.select(
-        *ITEM_KEYS, "net_change", "ending_balance",
+        *ITEM_KEYS, "net_change", "ending_balance", "_carried",
         F.posexplode(F.sequence(F.col("month"), span_end, F.expr("interval 1 month"))).alias("_pos", "_month"))
     idle = F.col("_pos") > 0
-    out = expanded.select(
+    out = expanded.filter(idle | ~F.col("_carried")).select(
         *ITEM_KEYS, F.col("_month").alias("month"),
         F.when(idle, F.col("ending_balance")).otherwise(F.col("ending_balance") - F.col("net_change"))
         .cast("bigint").alias("starting_balance"),
@@ -275,35 +285,6 @@ def cogs_schedule(values: DataFrame, agency: DataFrame, first_year: int = 2022,
                                    - F.col("closing")).cast("bigint"))
 
 
-def overhead_rates(payments: DataFrame) -> DataFrame:
-    """Overhead per yen of goods, by seller and year: ``(paid - goods) / goods``, NULL without goods.
-
-    ``payments``: ``seller_id, fiscal_year, goods, paid``, where ``paid`` covers
-    the same goods plus their freight, inspection and fees.
-    """
-    return payments.select("seller_id", "fiscal_year", F.when(
-        F.col("goods") > 0, (F.col("paid") - F.col("goods")).cast("double") / F.col("goods")).alias("overhead_rate"))
-
-
-def next_standard_cost(order_lines: DataFrame, rates: DataFrame) -> DataFrame:
-    """Next year's standard cost per SKU: weighted mean unit price x (1 + overhead rate).
-
-    ``order_lines``: ``seller_id, fiscal_year, sku, quantity, unit_price``;
-    ``rates``: see :func:`overhead_rates`. Without a rate no overhead is added.
-    """
-    mean = order_lines.groupBy("seller_id", "fiscal_year", "sku").agg(
-        F.sum("quantity").alias("quantity"),
-        F.try_divide(F.sum(F.col("quantity") * F.col("unit_price")), F.sum("quantity"))
-        .alias("mean_unit_price"))
-    out = mean.join(rates, ["seller_id", "fiscal_year"], "left")
-    return out.select(
-        "seller_id", (F.col("fiscal_year") + 1).alias("for_year"), "sku", "quantity",
-        F.round("mean_unit_price", 4).alias("mean_unit_price"),
-        F.round("overhead_rate", 6).alias("overhead_rate"),
-        F.round(F.col("mean_unit_price") * (F.lit(1) + F.coalesce("overhead_rate", F.lit(0))), 4)
-        .alias("standard_cost"))
-
-
 def inventory_continuity(summary: DataFrame) -> DataFrame:
     """Months whose opening differs from the previous month's closing, per item.
 
@@ -320,3 +301,34 @@ def inventory_continuity(summary: DataFrame) -> DataFrame:
         F.coalesce("previous_closing", F.lit(0)).cast("bigint").alias("previous_closing"))
     return out.withColumn("difference", F.col("starting_balance") - F.col("previous_closing")) \
         .withColumn("continuous", F.col("difference") == 0)
+
+
+SHEET_STATUSES = {"販売可": "SELLABLE", "欠陥品・不良品": "DEFECTIVE", "欠陥品": "DEFECTIVE", "不良品": "DEFECTIVE"}
+
+
+def sheet_months(rows: DataFrame) -> DataFrame:
+    """Hand-kept stock sheets as monthly balances, in the columns of :func:`roll_forward`.
+
+    ``month_text`` is MM/YYYY; rows with any other text drop out. NULL numbers are
+    0. Of several rows for an item and month the one entered last counts.
+    """
+    keys = ["seller_id", "month", "fnsku", "asin", "msku", "disposition"]
+    status = F.coalesce(F.create_map(*[F.lit(x) for kv in SHEET_STATUSES.items() for x in kv])[F.col("status")], "status")
+    number = lambda name: F.coalesce(name, F.lit(0)).cast("bigint")
+    month = F.when(F.col("month_text").rlike(r"^[0-9]{2}/[0-9]{4}$"),
+                   F.try_to_date(F.concat(F.lit("01/"), "month_text"), "dd/MM/yyyy"))
+    dated = rows.select(
+        "row_id", "seller_id", month.alias("month"), "fnsku", "asin", "msku", status.alias("disposition"),
+        number("starting_balance").alias("starting_balance"),
+        sum(map(number, SHEET_CHANGES)).cast("bigint").alias("net_change"),
+        number("ending_balance").alias("ending_balance")).filter("month is not null")
+    return latest_per_key(dated, keys, "row_id").drop("row_id")
+
+
+def joined_ledger(sheets: DataFrame, events: DataFrame, first_event_month) -> DataFrame:
+    """One monthly stock ledger: sheets before ``first_event_month``, then events carried on from their closings."""
+    first = F.lit(first_event_month)
+    typed = sheets.filter(F.col("month") < first)
+    carried = typed.filter(F.col("month") == F.add_months(first, -1))
+    moved = roll_forward(events.filter(F.col("event_date") >= first), carried=carried)
+    return typed.withColumn("source", F.lit("sheet")).unionByName(moved.withColumn("source", F.lit("events")))

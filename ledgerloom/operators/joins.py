@@ -62,6 +62,38 @@ def previous_period(df: DataFrame, keys, month: str, value: str, alias: str) ->
     return df.withColumn(alias, F.when(hit, prev_value).otherwise(F.lit(0)).cast("bigint"))
 
 
+def band_join(left: DataFrame, right: DataFrame, on, bands, how: str = "inner") -> DataFrame:
+    """Rows that agree on a key and lie within a tolerance of each other on every band.
+
+    ``on`` holds ``(left column, right column)`` pairs; ``bands`` holds
+    ``(left value, right value, tolerance)`` with integer values, limits
+    included. Values are cut into buckets as wide as the band, so a left row
+    stands in one bucket and a right row in the one or two that its band touches.
+    The join is thus on equal buckets, also where one key holds most rows. NULLs
+    are near nothing.
+    """
+    buckets = []
+    for i, (lv, rv, tolerance) in enumerate(bands):
+        width = 2 * tolerance + 1
+
+        def bucket(value: Column) -> Column:
+            return F.floor(value / width)
+
+        left = left.withColumn(f"_left_band_{i}", _c(lv).cast("bigint")).withColumn(
+            f"_left_bucket_{i}", bucket(F.col(f"_left_band_{i}")))
+        right = right.withColumn(f"_right_band_{i}", _c(rv).cast("bigint")).withColumn(
+            f"_right_bucket_{i}", F.explode(F.array_distinct(F.array(
+                *[bucket(F.col(f"_right_band_{i}") + side * tolerance) for side in (-1, 1)]))))
+        buckets.append(tolerance)
+    cond = [left[a] == right[b] for a, b in on]
+    for i, tolerance in enumerate(buckets):
+        cond.append(F.col(f"_left_bucket_{i}") == F.col(f"_right_bucket_{i}"))
+        cond.append(F.abs(F.col(f"_left_band_{i}") - F.col(f"_right_band_{i}")) <= tolerance)
+    helpers = [f"_{side}_{what}_{i}" for side in ("left", "right") for what in ("band", "bucket")
+               for i in range(len(buckets))]
+    return left.join(right, cond, how).drop(*helpers)
+
+
 def align(left: DataFrame, right: DataFrame, keys, fill=0) -> DataFrame:
     """Full outer join on ``keys`` with non-key columns zero-filled."""
     out = left.join(right, list(keys), "full")

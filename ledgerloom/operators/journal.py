@@ -308,18 +308,33 @@ OWNER_CONTRIBUTION = "owner_contribution"
 
 
 def post_owner_contributions(entries: DataFrame, chart: DataFrame) -> DataFrame:
-    """Older owner-money feed: as manual entries, credited to owner contribution."""
-    dated = entries.withColumn("_date", parse_text_date("journal_date"))
+    """Older owner-money feed: the typed account is debited, owner contribution credited; the amount keeps its sign."""
+    dated = entries.withColumn("_date", parse_text_date("entry_date"))
     lines = dated.filter(F.col("amount").isNotNull() & F.col("_date").isNotNull())
     legs = two_legs(
-        lines, seller_id="seller_id", source_table="owner",
+        lines, seller_id="seller_id", source_table=OWNER_CONTRIBUTION,
         source_id=F.concat(F.lit("oc_"), F.col("id").cast("string")),
         journal_date="_date", description="description", amount="amount",
-        first=account_by_id(F.col("debit_account_id")),
+        first=account_by_id(F.col("account_id")),
         second=account_by_name(OWNER_CONTRIBUTION), keep_sign=True)
     return resolve_accounts(legs, chart)
 
 
+def post_marketplace_statement(lines: DataFrame, chart: DataFrame) -> DataFrame:
+    """Older marketplace account statement, posted like a bank: unlinked lines against their counter-accounts.
+
+    A line without a readable date posts without one.
+    """
+    open_lines = lines.filter(F.col("transfer_id").isNull() & F.col("amount").isNotNull() & F.col("entry_date").isNotNull())
+    legs = two_legs(
+        open_lines, seller_id="seller_id", source_table="marketplace_statement",
+        source_id=F.concat(F.lit("marketplace_"), F.col("id").cast("string")),
+        journal_date=parse_text_date("entry_date"), description="description", amount="amount",
+        first=account_by_name("marketplace_receivable"), second=account_by_id(F.col("account_id")),
+        swap=F.col("amount") < 0)
+    return resolve_accounts(legs, chart)
+
+
 SALES_CATEGORY = "販売売上"
 
 
@@ -327,18 +342,18 @@ def post_channel_sales(reports: DataFrame, channel_account: str = "marketplace_r
                        sales_account: str = "sales") -> DataFrame:
     """Second-channel sales reports: the sales category debits the channel, others reverse.
 
-    ``reports`` has ``id, seller_id, sale_date, sale_category, marketplace,
-    detail_description, total_amount_incl_tax``. The amount's sign is ignored;
-    rows need a date and an amount.
+    ``reports`` has ``id, seller_id, entry_date, entry_type, marketplace,
+    description, amount``. The amount's sign is ignored; rows need a date and an
+    amount.
     """
-    dated = reports.withColumn("_date", parse_text_date("sale_date"))
-    lines = dated.filter(F.col("_date").isNotNull() & F.col("total_amount_incl_tax").isNotNull())
-    is_sale = F.coalesce(F.col("sale_category") == SALES_CATEGORY, F.lit(False))
+    dated = reports.withColumn("_date", parse_text_date("entry_date"))
+    lines = dated.filter(F.col("_date").isNotNull() & F.col("amount").isNotNull())
+    is_sale = F.coalesce(F.col("entry_type") == SALES_CATEGORY, F.lit(False))
     legs = two_legs(
         lines, seller_id="seller_id", source_table="channel_sales",
         source_id=F.concat(F.lit("sm_"), F.col("id").cast("string")), journal_date="_date",
-        description=F.concat_ws(" ", F.col("marketplace"), F.col("detail_description")),
-        amount="total_amount_incl_tax", first=account_by_name(channel_account),
+        description=F.concat_ws(" ", F.trim("marketplace"), "description"),
+        amount="amount", first=account_by_name(channel_account),
         second=account_by_name(sales_account), swap=~is_sale)
     return legs.select(*JOURNAL_COLUMNS)
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_start, open_end, parse_text_date
 from ledgerloom.functions.money import nonneg, safe_div
-from ledgerloom.operators.journal import distinct_lines
+from ledgerloom.operators.journal import SALES_CATEGORY, distinct_lines
 from ledgerloom.operators.joins import month_overlap_join
 
 RATIO_COLUMNS = ["tacos", "acos", "total_cvr", "ad_cvr", "organic_cvr", "cpc"]
@@ -214,18 +214,113 @@ def check_join_integrity(products: DataFrame, traffic: DataFrame, costs: DataFra
     return dup.unionByName(orphan).unionByName(nocost)
 
 
+def channel_name() -> Column:
+    """The second channel of a report row in capitals, UNKNOWN if it is missing or blank."""
+    return F.upper(F.coalesce(F.expr("nullif(trim(marketplace), '')"), F.lit("UNKNOWN")))
+
+
+def sales_by_channel(settlements: DataFrame, reports: DataFrame) -> DataFrame:
+    """Monthly sales of the main marketplace and each second channel, with the channel's share of the month.
+
+    ``settlements`` are settlement summaries. In ``reports`` only sales add; every
+    other type, a missing one too, takes its amount off.
+    """
+    main = settlements.select(
+        "seller_id", month_start("booking_date").alias("month"), F.lit("MARKETPLACE").alias("channel"),
+        (F.col("sales_product") + F.col("sales_shipping") + F.col("sales_refunds")).alias("_sales"))
+    size = F.abs("amount")
+    other = reports.select(
+        "seller_id", month_start(parse_text_date("entry_date")).alias("month"), channel_name().alias("channel"),
+        F.when(F.col("entry_type") == SALES_CATEGORY, size).otherwise(-size).alias("_sales")).filter(
+        "month is not null and _sales is not null")
+    sales = main.unionByName(other).groupBy("seller_id", "month", "channel").agg(F.sum("_sales").cast("bigint").alias("sales"))
+    total = F.sum("sales").over(Window.partitionBy("seller_id", "month"))  # a row per channel
+    return sales.withColumn("share", safe_div("sales", total))
+
+
+#: What changes a SKU's monthly profit besides its volume: sign and amount.
+PROFIT_EFFECTS = {
+    "price_effect": (1, lambda: F.col("sales").cast("double")),
+    "cost_effect": (-1, lambda: F.col("qty") * F.col("unit_cost")),
+    "fee_effect": (1, lambda: (F.col("fees") + F.col("points") + F.col("promotions")).cast("double")),
+    "ad_effect": (-1, lambda: F.col("ad_cost")),
+    "refund_effect": (1, lambda: F.col("refunds").cast("double")),
+}
+
+
+def explain_profit_change(fact: DataFrame) -> DataFrame:
+    """Each SKU's change in profit against the month before, split into effects that sum to it.
+
+    ``fact`` is the monthly SKU fact. The volume effect is what selling more or
+    less at last month's profit per unit would have changed; each other effect is
+    the change of its amount beyond volume. A SKU without sales the month before
+    has a volume effect only. Rows are returned for months in which the seller
+    sold anything. Each fact row stands for itself and, as what came before, for
+    the next month, so rows are grouped and the fact is not joined to itself.
+    """
+    names = list(PROFIT_EFFECTS)
+    values = fact.select("seller_id", "month", "sku", F.col("qty").cast("double").alias("qty"),
+                         F.col("net_profit_after_refund").alias("profit"),
+                         *[amount().alias(name) for name, (_, amount) in PROFIT_EFFECTS.items()])
+    twice = values.select("seller_id", "sku", F.inline(F.array(*[
+        F.struct(F.add_months("month", later).alias("month"),
+                 *[(F.col(c) if later == step else F.lit(0.0)).alias(f"{c}_{1 - step}")
+                   for step in (0, 1) for c in ("qty", "profit", *names)]) for later in (0, 1)])))
+    both = twice.groupBy("seller_id", "month", "sku").agg(
+        *[F.sum(f"{c}_{step}").alias(f"{c}_{step}") for step in (0, 1) for c in ("qty", "profit", *names)])
+    change = F.col("profit_1") - F.col("profit_0")
+    had, growth = F.col("qty_0") != 0, F.try_divide(F.col("qty_1"), F.col("qty_0"))
+    out = both.join(fact.select("seller_id", "month").distinct(), ["seller_id", "month"], "left_semi")
+    effects = {"profit_change": change,
+               "volume_effect": F.when(had, F.col("profit_0") * growth - F.col("profit_0")).otherwise(change)}
+    for name, (sign, _) in PROFIT_EFFECTS.items():
+        effects[name] = F.when(had, sign * (F.col(f"{name}_1") - F.col(f"{name}_0") * growth)).otherwise(0.0)
+    return out.select("seller_id", "month", "sku", *[F.round(value, 6).alias(name) for name, value in effects.items()])
+
+
+def bridge_sku_profit(fact: DataFrame, legs: DataFrame) -> DataFrame:
+    """Lead from the profit of all SKUs to the profit in the books, per seller and month.
+
+    ``fact`` is the monthly SKU fact, ``legs`` the journal with contributions. Every
+    leg counts in one effect: goods cost, advertising, settlements (timing and what
+    no SKU bears) or overhead. All parts are added up in one grouping.
+    """
+    settled = F.col("sales") + F.col("fees") + F.col("points") + F.col("promotions") + F.col("refunds")
+    names = ["sku_profit", "settlement_effect", "goods_cost_effect", "ad_effect", "overhead", "book_profit"]
+
+    def part(df: DataFrame, month, **values) -> DataFrame:
+        return df.select("seller_id", month_start(month).alias("month"), *[
+            F.coalesce(values[n], F.lit(0)).cast("decimal(30,6)").alias(n) if n in values
+            else F.lit(0).cast("decimal(30,6)").alias(n) for n in names])
+
+    amount, account = F.col("pl_contribution"), F.coalesce("account_name", F.lit(""))
+    goods, ads = account == "purchases", account == "advertising"
+    settlement = ~goods & ~ads & (F.col("source_table") == "settlement")
+    parts = part(fact, "month", sku_profit=F.col("net_profit_after_refund"), settlement_effect=-settled,
+                 goods_cost_effect=F.col("qty") * F.col("unit_cost"), ad_effect=F.col("ad_cost")).unionByName(
+        part(legs.filter("pl_contribution is not null and journal_date is not null"), "journal_date",
+             settlement_effect=F.when(settlement, amount), goods_cost_effect=F.when(goods, amount),
+             ad_effect=F.when(ads, amount), overhead=F.when(~settlement & ~goods & ~ads, amount), book_profit=amount))
+    out = parts.groupBy("seller_id", "month").agg(*[F.sum(n).alias(n) for n in names])
+    whole = {"settlement_effect", "overhead", "book_profit"}
+    return out.select("seller_id", "month", *[
+        (F.col(n).cast("bigint") if n in whole else F.round(F.col(n).cast("double"), 4)).alias(n) for n in names])
+
+
 def channel_sales_summary(reports: DataFrame) -> DataFrame:
     """Count and total of second-channel sales by category, by marketplace, by month and overall.
 
-    ``reports`` has ``seller_id, sale_date, sale_category, marketplace,
-    total_amount_incl_tax``. One grouping-sets aggregate per seller;
-    ``level`` names the grouping and the other key columns are NULL.
+    ``reports`` has ``seller_id, entry_date, entry_type, marketplace, amount``.
+    Names of channels count as equal whatever their case and blanks. One
+    grouping-sets aggregate per seller; ``level`` names the grouping and the other
+    key columns are NULL.
     """
-    dated = reports.withColumn("month", month_start(parse_text_date("sale_date")))
+    dated = reports.select("seller_id", F.col("entry_type").alias("sale_category"), channel_name().alias("marketplace"),
+                           month_start(parse_text_date("entry_date")).alias("month"), "amount")
     keys = ["sale_category", "marketplace", "month"]
     grouped = dated.groupingSets([["seller_id", k] for k in keys] + [["seller_id"]], "seller_id", *keys)
     out = grouped.agg(F.count(F.lit(1)).alias("sales_count"),
-                      F.sum("total_amount_incl_tax").cast("bigint").alias("total_amount"),
+                      F.sum("amount").cast("bigint").alias("total_amount"),
                       *[F.grouping(k).alias(f"_g_{k}") for k in keys])
     level = (F.when(F.col("_g_sale_category") == 0, "category").when(F.col("_g_marketplace") == 0, "marketplace")
              .when(F.col("_g_month") == 0, "month").otherwise("overall"))

@@ -81,6 +81,21 @@ def post_manual_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return jr.post_manual_entries(feeds.manual_entries, feeds.chart)
 
 
+def post_owner_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    feeds = Feeds(spark, data_dir)
+    return jr.post_owner_contributions(feeds.entries_of("owner_contribution"), feeds.chart)
+
+
+def post_marketplace_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    feeds = Feeds(spark, data_dir)
+    return jr.post_marketplace_statement(feeds.entries_of("marketplace_statement"), feeds.chart)
+
+
+def post_channel_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales reports of the second channels as journal legs."""
+    return jr.post_channel_sales(Feeds(spark, data_dir).entries_of("channel_sales"))
+
+
 def post_inventory_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return jr.post_inventory_change(inventory_values(Feeds(spark, data_dir)))
 

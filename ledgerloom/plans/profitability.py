@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import journal as jr
 from ledgerloom.operators import profitability as pf
-from ledgerloom.session import job_root
+from ledgerloom.operators.statements import with_pl_contribution
+from ledgerloom.plans.journal import journal_from_feeds
+from ledgerloom.session import checkpointed, job_root
 from ledgerloom.sources.sinks import read_snapshot, write_snapshot
 from ledgerloom.sources.tables import Feeds
 
@@ -53,3 +55,25 @@ def profit_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_join_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Feeds(spark, data_dir)
     return pf.check_join_integrity(f.products, f.traffic, f.cost_history)
+
+
+def explain_profit_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each SKU's profit changed from one month to the next."""
+    return pf.explain_profit_change(checkpointed(monthly_sku_fact(spark, data_dir)))
+
+
+def sales_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales of the marketplace and every second channel, with each channel's share."""
+    f = Feeds(spark, data_dir)
+    return pf.sales_by_channel(jr.summarize_settlements(f.settlement_lines), f.entries_of("channel_sales"))
+
+
+def channel_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Second-channel sales by category, channel and month."""
+    return pf.channel_sales_summary(Feeds(spark, data_dir).entries_of("channel_sales"))
+
+
+def bridge_sku_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the profit of all SKUs becomes the profit in the books, month by month."""
+    f = Feeds(spark, data_dir)
+    return pf.bridge_sku_profit(monthly_sku_fact(spark, data_dir), with_pl_contribution(journal_from_feeds(f), f.chart))

@@ -104,3 +104,36 @@ def filter_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     cards = Feeds(spark, data_dir).card_lines
     return rc.filter_impact(cards, F.col("transfer_id").isNull(),
                             ~F.coalesce(F.col("is_transfer"), F.lit(False)), "usage_amount")
+
+
+def find_payout_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each unlinked payout of the marketplace statement, the bank receipts near it in amount and date."""
+    feeds = Feeds(spark, data_dir)
+    payouts = feeds.entries_of("marketplace_statement").filter(
+        (F.col("entry_type") == "DEPOSIT") & F.col("transfer_id").isNull())
+    return rc.find_payout_receipts(payouts, feeds.bank_lines)
+
+
+def match_passes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card charges against the issuer's own lines: first on date and amount, then what is left on amount alone."""
+    feeds = Feeds(spark, data_dir)
+
+    def side(df: DataFrame, date: str, amount) -> DataFrame:
+        return df.select("seller_id", "id", parse_text_date(date).alias("date"), amount.alias("amount")).filter(
+            F.col("date").isNotNull() & (F.col("amount") > 0))
+
+    return mt.match_passes(side(feeds.card_lines, "usage_date", -F.col("usage_amount")),
+                           side(feeds.entries_of("card_issuer"), "entry_date", F.col("amount")))
+
+
+def external_closing_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing balance of every account in another ledger's export."""
+    return rc.external_closing_balances(Feeds(spark, data_dir).rows_of("ledger"))
+
+
+def compare_net_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net income in our books, in the previous ledger and in the filed tax return."""
+    feeds = Feeds(spark, data_dir)
+    return rc.compare_net_income(st.net_income(journal_from_feeds(feeds), feeds.chart),
+                                 rc.external_closing_balances(feeds.rows_of("ledger")),
+                                 rc.external_closing_balances(feeds.rows_of("tax_return")))

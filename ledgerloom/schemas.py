@@ -71,6 +71,30 @@ INVENTORY_EVENTS = _schema(
     ("event_date", D), ("seller_id", L), ("fnsku", S), ("asin", S), ("msku", S), ("title", S),
     ("disposition", S), ("event_type", S), ("quantity", L), ("reason", S))
 
+# Entries of four smaller feeds in one table; ``feed`` names the feed.
+OTHER_ENTRIES = _schema(
+    ("id", L), ("seller_id", L), ("feed", S), ("entry_date", S), ("account_id", L), ("amount", L),
+    ("description", S), ("entry_type", S), ("settlement_id", L), ("transfer_id", L), ("marketplace", S))
+
+# Rows of downloaded files as text; ``file_kind`` names the kind of file.
+LANDED_ROWS = _schema(
+    ("row_id", L), ("seller_id", L), ("file_kind", S), ("file_name", S), ("op_year", S), ("op_month", S),
+    ("op_day", S), ("op_hour", S), ("op_minute", S), ("op_second", S), ("description", S), ("withdrawal", S),
+    ("deposit", S), ("balance", S), ("memo", S), ("fiscal_year", L), ("entry_date", S), ("account_label", S),
+    ("debit", S), ("credit", S))
+
+PURCHASE_ORDER_LINES = _schema(
+    ("id", L), ("seller_id", L), ("order_date", S), ("payment_account", S), ("sku", S), ("item_kind", S),
+    ("quantity", L), ("unit_price", T.DecimalType(18, 4)))
+
+# Hand-kept monthly stock sheets. The columns from in_transit to other_events are the month's changes.
+SHEET_CHANGES = ["in_transit", "receipts", "customer_shipments", "customer_returns", "vendor_returns",
+                 "warehouse_transfers", "found", "lost", "damaged", "disposed", "other_events"]
+INVENTORY_SHEETS = _schema(
+    ("row_id", L), ("seller_id", L), ("month_text", S), ("fnsku", S), ("asin", S), ("msku", S), ("title", S),
+    ("status", S), ("starting_balance", L), *[(name, L) for name in SHEET_CHANGES], ("ending_balance", L),
+    ("location", S))
+
 FEEDS = {
     "accounts": ACCOUNTS,
     "products": PRODUCTS,
@@ -84,6 +108,10 @@ FEEDS = {
     "traffic": TRAFFIC,
     "ads": ADS,
     "inventory_events": INVENTORY_EVENTS,
+    "other_entries": OTHER_ENTRIES,
+    "landed_rows": LANDED_ROWS,
+    "purchase_order_lines": PURCHASE_ORDER_LINES,
+    "inventory_sheets": INVENTORY_SHEETS,
 }
 
 # One side of a posting. Key: (seller_id, source_table, source_id, entry_side).

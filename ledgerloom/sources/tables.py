@@ -114,3 +114,27 @@ class Feeds:
     @cached_property
     def inventory_events(self) -> DataFrame:
         return self.table("inventory_events")
+
+    @cached_property
+    def purchase_order_lines(self) -> DataFrame:
+        return self.table("purchase_order_lines")
+
+    @cached_property
+    def inventory_sheets(self) -> DataFrame:
+        return self.table("inventory_sheets")
+
+    @cached_property
+    def other_entries(self) -> DataFrame:
+        return self.table("other_entries")
+
+    @cached_property
+    def landed_rows(self) -> DataFrame:
+        return self.table("landed_rows")
+
+    def entries_of(self, feed: str) -> DataFrame:
+        """The entries of one of the smaller feeds."""
+        return self.other_entries.filter(F.col("feed") == feed)
+
+    def rows_of(self, file_kind: str) -> DataFrame:
+        """The landed rows of one kind of file."""
+        return self.landed_rows.filter(F.col("file_kind") == file_kind)
