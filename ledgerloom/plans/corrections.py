@@ -158,3 +158,18 @@ def move_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     write_snapshot(f.manual_entries.join(saved.select(F.col("old_id").alias("id")), "id", "left_anti"),
                    f"{root}/manual_entries")
     return saved.select("old_id", "new_id", "seller_id", "bank", "transaction_date", "amount", "account_id")
+
+
+def restore_bank_links(current: DataFrame, backup: DataFrame, root: str) -> DataFrame:
+    """Bring back lost account and transfer links of bank lines from a backup.
+
+    Writes the whole table to ``bank_lines`` and, to ``restored_values``, how many
+    values of each column came back. Returns the links of every line.
+    """
+    spark, links = current.sparkSession, ["account_id", "transfer_id"]
+    write_snapshot(co.restore_links(current, backup, links), f"{root}/_restored")
+    saved = read_snapshot(spark, f"{root}/_restored")
+    write_snapshot(saved.select(*current.columns), f"{root}/bank_lines")
+    write_snapshot(saved.select(F.explode("restored").alias("column")).groupBy("column").agg(
+        F.count(F.lit(1)).alias("values")), f"{root}/restored_values")
+    return saved.select("id", *links, (F.size("restored") > 0).alias("restored"))

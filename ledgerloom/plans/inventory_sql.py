@@ -115,3 +115,30 @@ FROM products p LEFT JOIN c ON c.product_id = p.id LEFT JOIN s ON s.seller_id =
 
 EXPORT_INVENTORY_SUMMARY_SQL = f"""WITH r AS ({_ROLL})
 SELECT seller_id, month, count(*) AS row_count FROM r GROUP BY 1, 2"""
+
+_CHANGES = ["in_transit", "receipts", "customer_shipments", "customer_returns", "vendor_returns", "warehouse_transfers",
+            "found", "lost", "damaged", "disposed", "other_events"]
+
+# Months from 2023 on are built one by one from the calendar, unlike in the job.
+BACKFILL_INVENTORY_LEDGER_SQL = f"""
+WITH s AS (SELECT DISTINCT ON (seller_id, month, fnsku, asin, msku, disposition) * FROM (
+    SELECT row_id, seller_id, TRY_CAST(right(month_text, 4) || '-' || left(month_text, 2) || '-01' AS DATE) AS month, fnsku, asin, msku,
+      CASE WHEN status = '販売可' THEN 'SELLABLE' WHEN status IN ('欠陥品・不良品', '欠陥品', '不良品') THEN 'DEFECTIVE' ELSE status END
+        AS disposition, coalesce(starting_balance, 0) AS starting_balance,
+      {' + '.join(f'coalesce({c}, 0)' for c in _CHANGES)} AS net_change, coalesce(ending_balance, 0) AS ending_balance
+    FROM inventory_sheets WHERE regexp_full_match(month_text, '[0-9]{{2}}/[0-9]{{4}}')) WHERE month < DATE '2023-01-01'
+  ORDER BY seller_id, month, fnsku, asin, msku, disposition, row_id DESC),
+e AS (SELECT seller_id, fnsku, asin, msku, disposition, CAST(date_trunc('month', event_date) AS DATE) AS month,
+        CAST(sum(coalesce(quantity, 0)) AS BIGINT) AS q
+      FROM inventory_events WHERE event_date BETWEEN DATE '2023-01-01' AND DATE '2025-12-31' GROUP BY ALL),
+o AS (SELECT * FROM s WHERE month = DATE '2022-12-01'),
+i AS (SELECT seller_id, fnsku, asin, msku, disposition FROM e UNION SELECT seller_id, fnsku, asin, msku, disposition FROM o),
+g AS (SELECT i.*, CAST(m AS DATE) AS month FROM i, generate_series(DATE '2023-01-01', DATE '2025-12-01', INTERVAL 1 MONTH) t(m)),
+r AS (SELECT g.*, e.q, coalesce(o.ending_balance, 0) + coalesce(sum(e.q) OVER (
+        PARTITION BY g.seller_id, g.fnsku, g.asin, g.msku, g.disposition ORDER BY g.month), 0) AS ending
+      FROM g LEFT JOIN e USING (seller_id, fnsku, asin, msku, disposition, month)
+      LEFT JOIN o USING (seller_id, fnsku, asin, msku, disposition))
+SELECT seller_id, month, fnsku, asin, msku, disposition, starting_balance, CAST(net_change AS BIGINT) AS net_change, ending_balance,
+  'sheet' AS source FROM s
+UNION ALL SELECT seller_id, month, fnsku, asin, msku, disposition, CAST(ending - coalesce(q, 0) AS BIGINT), coalesce(q, 0),
+  CAST(ending AS BIGINT), 'events' FROM r WHERE q IS NOT NULL OR ending <> 0"""

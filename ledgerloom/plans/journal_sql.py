@@ -222,3 +222,19 @@ UNION ALL SELECT {LEG_COLUMNS} FROM ({POST_INVENTORY_CHANGE_SQL})
 """
 
 BUILD_JOURNAL_SQL = JOURNAL_SQL
+
+POST_OWNER_CONTRIBUTIONS_SQL = f"""
+WITH o AS (SELECT e.*, a.account_name AS acct, {text_date('entry_date')} AS d
+  FROM other_entries e LEFT JOIN accounts a ON a.id = e.account_id
+  WHERE feed = 'owner_contribution' AND amount IS NOT NULL AND {text_date('entry_date')} IS NOT NULL)
+{_legs('o', 'acct', "'owner_contribution'", 'false', 'amount', "'owner_contribution'", "'oc_' || CAST(id AS VARCHAR)", 'd',
+       'description')}
+"""
+
+POST_MARKETPLACE_STATEMENT_SQL = f"""
+WITH m AS (SELECT e.*, a.account_name AS acct, {text_date('entry_date')} AS d
+  FROM other_entries e LEFT JOIN accounts a ON a.id = e.account_id
+  WHERE feed = 'marketplace_statement' AND transfer_id IS NULL AND amount IS NOT NULL AND entry_date IS NOT NULL)
+{_legs('m', "'marketplace_receivable'", 'acct', 'amount < 0', 'abs(amount)', "'marketplace_statement'",
+       "'marketplace_' || CAST(id AS VARCHAR)", 'd', 'description')}
+"""

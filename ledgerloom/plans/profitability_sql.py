@@ -1,6 +1,7 @@
 """Plain SQL (DuckDB dialect) for the profitability jobs."""
 
-from ledgerloom.plans.journal_sql import DISTINCT_LINES_SQL
+from ledgerloom.plans.journal_sql import DISTINCT_LINES_SQL, SUMMARIZE_SETTLEMENTS_SQL, text_date
+from ledgerloom.plans.statements_sql import PL_CONTRIBUTION_SQL
 
 _RATIOS = """,
   CASE WHEN sales <> 0 THEN ad_cost / sales END AS tacos,
@@ -87,3 +88,48 @@ WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.seller_id = t.seller_id AND p
 UNION ALL
 SELECT seller_id, 'no_cost', asin, count(*) FROM products p
 WHERE NOT EXISTS (SELECT 1 FROM cost_history c WHERE c.product_id = p.id) GROUP BY 1, 3"""
+
+EXPLAIN_PROFIT_CHANGE_SQL = f"""
+WITH f AS ({MONTHLY_SKU_FACT_SQL}),
+v AS (SELECT seller_id, month, sku, CAST(qty AS DOUBLE) AS q, net_profit_after_refund AS p, sales AS s, qty * unit_cost AS c,
+        fees + points + promotions AS e, ad_cost AS a, refunds AS r FROM f),
+k AS (SELECT seller_id, month, sku FROM v UNION SELECT seller_id, CAST(month + INTERVAL 1 MONTH AS DATE), sku FROM v),
+x AS (SELECT k.*, coalesce(v.q, 0) AS q1, coalesce(v.p, 0) AS p1, coalesce(v.s, 0) AS s1, coalesce(v.c, 0) AS c1,
+        coalesce(v.e, 0) AS e1, coalesce(v.a, 0) AS a1, coalesce(v.r, 0) AS r1,
+        coalesce(o.q, 0) AS q0, coalesce(o.p, 0) AS p0, coalesce(o.s, 0) AS s0, coalesce(o.c, 0) AS c0,
+        coalesce(o.e, 0) AS e0, coalesce(o.a, 0) AS a0, coalesce(o.r, 0) AS r0
+      FROM k LEFT JOIN v USING (seller_id, month, sku)
+      LEFT JOIN v o ON o.seller_id = k.seller_id AND o.sku = k.sku AND o.month = k.month - INTERVAL 1 MONTH
+      WHERE (k.seller_id, k.month) IN (SELECT (seller_id, month) FROM v))
+SELECT seller_id, month, sku, round(p1 - p0, 6) AS profit_change,
+  round(CASE WHEN q0 = 0 THEN p1 - p0 ELSE p0 * q1 / q0 - p0 END, 6) AS volume_effect,
+  round(CASE WHEN q0 = 0 THEN 0 ELSE s1 - s0 * q1 / q0 END, 6) AS price_effect,
+  round(CASE WHEN q0 = 0 THEN 0 ELSE c0 * q1 / q0 - c1 END, 6) AS cost_effect,
+  round(CASE WHEN q0 = 0 THEN 0 ELSE e1 - e0 * q1 / q0 END, 6) AS fee_effect,
+  round(CASE WHEN q0 = 0 THEN 0 ELSE a0 * q1 / q0 - a1 END, 6) AS ad_effect,
+  round(CASE WHEN q0 = 0 THEN 0 ELSE r1 - r0 * q1 / q0 END, 6) AS refund_effect
+FROM x"""
+
+SALES_BY_CHANNEL_SQL = f"""
+WITH o AS (SELECT seller_id, {text_date('entry_date')} AS d, coalesce(nullif(upper(trim(marketplace)), ''), 'UNKNOWN') AS channel,
+             CASE WHEN entry_type = '販売売上' THEN abs(amount) ELSE -abs(amount) END AS s
+           FROM other_entries WHERE feed = 'channel_sales' AND amount IS NOT NULL),
+u AS (SELECT seller_id, booking_date AS d, 'MARKETPLACE' AS channel, sales_product + sales_shipping + sales_refunds AS s
+      FROM ({SUMMARIZE_SETTLEMENTS_SQL}) UNION ALL SELECT * FROM o WHERE d IS NOT NULL),
+g AS (SELECT seller_id, CAST(date_trunc('month', d) AS DATE) AS month, channel, CAST(sum(s) AS BIGINT) AS sales FROM u GROUP BY 1, 2, 3)
+SELECT *, sales / nullif(CAST(sum(sales) OVER (PARTITION BY seller_id, month) AS DOUBLE), 0) AS share FROM g"""
+
+BRIDGE_SKU_PROFIT_SQL = f"""
+WITH f AS (SELECT seller_id, month, sum(net_profit_after_refund) AS p, sum(qty * unit_cost) AS c, sum(ad_cost) AS a,
+             sum(sales + fees + points + promotions + refunds) AS s FROM ({MONTHLY_SKU_FACT_SQL}) GROUP BY 1, 2),
+l AS (SELECT *, CASE account_name WHEN 'purchases' THEN 'g' WHEN 'advertising' THEN 'a' ELSE
+        CASE WHEN source_table = 'settlement' THEN 's' ELSE 'o' END END AS part FROM ({PL_CONTRIBUTION_SQL})),
+j AS (SELECT seller_id, CAST(date_trunc('month', journal_date) AS DATE) AS month, sum(pl_contribution) AS b,
+        coalesce(sum(pl_contribution) FILTER (part = 'g'), 0) AS g, coalesce(sum(pl_contribution) FILTER (part = 'a'), 0) AS ads,
+        coalesce(sum(pl_contribution) FILTER (part = 's'), 0) AS st, coalesce(sum(pl_contribution) FILTER (part = 'o'), 0) AS o
+      FROM l WHERE pl_contribution IS NOT NULL AND journal_date IS NOT NULL GROUP BY 1, 2)
+SELECT seller_id, month, round(coalesce(p, 0), 4) AS sku_profit, CAST(coalesce(st, 0) - coalesce(s, 0) AS BIGINT) AS settlement_effect,
+  round(CAST(coalesce(c, 0) + coalesce(g, 0) AS DOUBLE), 4) AS goods_cost_effect,
+  round(CAST(coalesce(a, 0) + coalesce(ads, 0) AS DOUBLE), 4) AS ad_effect,
+  CAST(coalesce(o, 0) AS BIGINT) AS overhead, CAST(coalesce(b, 0) AS BIGINT) AS book_profit
+FROM f FULL JOIN j USING (seller_id, month)"""
