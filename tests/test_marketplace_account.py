@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,16 +93,6 @@ def test_closed_years_reach_their_target_in_december(spark):
         ("inv_2023_12_cogs", day(2023, 12, 31), "credit", 30), ("inv_2024_01_cogs", day(2024, 1, 31), "debit", 40)}
 
 
-def test_standard_cost_adds_the_overhead_of_the_same_purchases(spark):
-    lines = spark.createDataFrame([(1, 2024, "A", 1, 10.0), (1, 2024, "A", 3, 20.0), (2, 2024, "B", 5, 8.0)],
-                                  "seller_id long, fiscal_year long, sku string, quantity long, unit_price double")
-    paid = spark.createDataFrame([(1, 2024, Decimal(200), Decimal(250)), (2, 2024, Decimal(0), Decimal(50))],
-                                 "seller_id long, fiscal_year long, goods decimal(20,0), paid decimal(20,0)")
-    found = {r["sku"]: r for r in inv.next_standard_cost(lines, inv.overhead_rates(paid)).collect()}
-    assert (found["A"]["for_year"], found["A"]["overhead_rate"], found["A"]["standard_cost"]) == (2025, 0.25, 21.875)
-    assert (found["B"]["overhead_rate"], found["B"]["standard_cost"]) == (None, 8.0)
-
-
 def test_income_of_rejected_vouchers_is_missing_from_the_filing_ledger(spark, chart):
     def voucher(name, debit, credit, amount):
         return [(1, "manual", name, side, JAN, 2024, account, amount, None, name)

@@ -139,14 +139,14 @@ def test_income_true_up_ignores_existing_adjustment(spark, chart):
 
 
 def test_channel_summary_matches_python(spark):
-    rows = [(1, 1, "2024/1/5", "販売売上", "store_a", "x", 1000),
-            (2, 1, "2024-01-20", "返品", "store_a", "x", 300),
-            (3, 1, "2024/2/1", "販売売上", "store_b", None, 700),
-            (4, 1, "n/a", None, "store_b", "y", 50),
-            (5, 2, "2024/2/1", "販売売上", "store_c", "z", 10)]
-    reports = spark.createDataFrame(rows, "id long, seller_id long, sale_date string, sale_category string, "
-                                          "marketplace string, detail_description string, "
-                                          "total_amount_incl_tax long")
+    rows = [(1, 1, "2024/1/5", "販売売上", "STORE A", "x", 1000),
+            (2, 1, "2024-01-20", "返品", "STORE A", "x", 300),
+            (3, 1, "2024/2/1", "販売売上", "STORE B", None, 700),
+            (4, 1, "n/a", None, "STORE B", "y", 50),
+            (5, 2, "2024/2/1", "販売売上", "STORE C", "z", 10)]
+    typed = [r[:4] + (f" {r[4].title()} ",) + r[5:] for r in rows]  # case and blanks of a channel don't matter
+    reports = spark.createDataFrame(typed, "id long, seller_id long, entry_date string, entry_type string, "
+                                           "marketplace string, description string, amount long")
     got = Counter((r["seller_id"], r["level"], r["sale_category"], r["marketplace"], r["month"],
                    r["sales_count"], r["total_amount"]) for r in pf.channel_sales_summary(reports).collect())
     want = Counter()
