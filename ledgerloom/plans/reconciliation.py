@@ -67,6 +67,12 @@ def reconcile_card_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     return rc.reconcile_card_billing(f.card_lines, f.bank_lines, f.transfers)
 
 
+def explain_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charges that explain why a card payment and the charges linked to it differ."""
+    f = Feeds(spark, data_dir)
+    return rc.explain_differences(f.card_lines, rc.reconcile_card_billing(f.card_lines, f.bank_lines, f.transfers))
+
+
 def reconcile_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Our balances and net income against the filing ledger's after every year's export.
 
