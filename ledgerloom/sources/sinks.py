@@ -91,18 +91,23 @@ def list_partitions(spark: SparkSession, table_path: str, prefix: str) -> list[s
                   and list_commits(spark, f"{table_path}/{n}"))
 
 
-def write_partition(df: DataFrame, table_path: str, column: str, value) -> str:
+def write_partition(df: DataFrame, table_path: str, column: str, value, partition_by=None) -> str:
     """Replace one partition ``column=value`` of a partitioned snapshot table."""
-    return write_snapshot(df, f"{table_path}/{column}={value}")
+    return write_snapshot(df, f"{table_path}/{column}={value}", partition_by)
 
 
-def read_partitions(spark: SparkSession, table_path: str, column: str, schema=None) -> DataFrame | None:
-    """Union of the latest version of every committed partition ``column=*``."""
-    parts = list_partitions(spark, table_path, column)
+def read_partitions(spark: SparkSession, table_path: str, column: str, schema=None, without=None,
+                    inner: bool = False) -> DataFrame | None:
+    """Union of the latest version of every committed partition ``column=*``.
+
+    ``without`` leaves one partition out. With ``inner``, the partitions are
+    themselves partitioned, and filters on their partition columns prune files.
+    """
+    parts = [p for p in list_partitions(spark, table_path, column) if p != f"{column}={without}"]
     paths = [snapshot_path(spark, f"{table_path}/{p}") for p in parts]
     if not paths:
         return None
-    reader = spark.read
+    reader = spark.read.option("basePath", table_path) if inner else spark.read
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(*paths)

@@ -10,26 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerloom import schemas
+from ledgerloom.functions.dates import month_start
 from ledgerloom.operators import profitability as pf
 from ledgerloom.sources.sinks import read_partitions, read_snapshot, write_partition, write_snapshot, list_commits
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 INGESTED_COLUMNS = ["line_id", "seller_id", "settlement_id", "posted_date", "sku", "amount", "ingested_at"]
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
-    """Keep large streaming state on disk (RocksDB) unless the session chose a provider."""
-    try:
-        if not spark.conf.get(STATE_STORE, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(STATE_STORE):
-            spark.conf.set(STATE_STORE, ROCKSDB)
-    except Exception:  # a locked setting keeps its value
-        pass
-
-
 def settlement_stream(spark: SparkSession, landing: str, files_per_batch: int = 8) -> DataFrame:
     """Landed settlement files as a stream, oldest first, with the declared schema."""
     return (spark.readStream.schema(schemas.SETTLEMENT_LINES)
@@ -37,23 +27,52 @@ def settlement_stream(spark: SparkSession, landing: str, files_per_batch: int =
             .parquet(landing))
 
 
+def months_of(lines: DataFrame) -> list:
+    """Months in which lines were posted: a short list, NULL for undated lines."""
+    return [r["month"] for r in lines.select(month_start("posted_date").alias("month")).distinct().collect()]
+
+
+def store_batch(lines: DataFrame, path: str, batch_id: int) -> None:
+    """Store a batch of lines by month; a replayed batch replaces itself."""
+    write_partition(lines.withColumn("month", month_start("posted_date")), path, "batch", f"{batch_id:012d}", ["month"])
+
+
+def stored_lines(spark: SparkSession, path: str, columns: T.StructType, months: list | None = None,
+                 but_batch: int | None = None) -> DataFrame:
+    """Lines stored so far; with ``months``, only the files of those months are read."""
+    without = None if but_batch is None else f"{but_batch:012d}"
+    stored = read_partitions(spark, path, "batch", T.StructType(columns.fields + [T.StructField("month", T.DateType())]),
+                             without, inner=True)
+    if stored is None:
+        return spark.createDataFrame([], columns)
+    if months is not None:
+        within = F.col("month").isin([m for m in months if m is not None])
+        stored = stored.filter(within | F.col("month").isNull() if None in months else within)
+    return stored.select(*columns.names)
+
+
 def ingest_settlement_reports(spark: SparkSession, landing: str, table: str, checkpoint: str,
                               files_per_batch: int = 8) -> DataFrame:
     """Append each newly landed settlement line once to the settlement table.
 
-    Exact repeats (the same ``line_id``, even arriving much later) are dropped
-    by streaming deduplication; the seen ids are kept in the state store. The
-    parquet sink commits each batch through its own log, so a replayed batch
-    is never written twice.
+    A line that lands again, even much later, carries the same ``line_id`` and
+    posting date, so each batch is compared with the stored lines of its months
+    and no state is kept between batches. A replayed batch is compared with the
+    other batches only and replaces itself, so a table belongs to one
+    checkpoint. Returns the whole table.
     """
-    _use_rocksdb(spark)
-    lines = settlement_stream(spark, landing, files_per_batch)
-    deduped = lines.dropDuplicates(["line_id"]).select(*INGESTED_COLUMNS)
-    query = (deduped.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint).option("path", table)
+    columns = T.StructType([schemas.SETTLEMENT_LINES[c] for c in INGESTED_COLUMNS])
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.select(*INGESTED_COLUMNS).dropDuplicates(["line_id"])
+        known = stored_lines(spark, table, columns, months_of(batch), batch_id).select(F.col("line_id").alias("_known"))
+        store_batch(lines.join(known, F.col("line_id").eqNullSafe(F.col("_known")), "left_anti"), table, batch_id)
+
+    query = (settlement_stream(spark, landing, files_per_batch).writeStream
+             .foreachBatch(append).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.schema(deduped.schema).parquet(table)
+    return stored_lines(spark, table, columns)
 
 
 def _fingerprint(*frames: DataFrame) -> DataFrame:
@@ -73,39 +92,34 @@ def refresh_sku_facts(spark: SparkSession, landing: str, root: str, ads: DataFra
                       costs: DataFrame, files_per_batch: int = 8) -> DataFrame:
     """Keep the monthly SKU fact current as settlement lines land.
 
-    Each micro-batch is first stored under its batch id (a replay replaces
-    that batch, never adds to it). The months it touches are then rebuilt
-    from every line stored so far and written as new versions of those month
-    partitions, so late lines restate their months and the table always
+    Each micro-batch is first stored by month under its batch id (a replay
+    replaces that batch, never adds to it). The months it touches are then
+    rebuilt from their stored lines, without reading other months, and written
+    as new versions of those month partitions, so late lines restate their months and the table always
     equals a full rebuild. When products, costs or ads changed since the last
     run, every month is rebuilt first, whether or not new files have landed.
     """
     lines_path, facts_path, fp_path = f"{root}/lines", f"{root}/facts", f"{root}/static_fingerprint"
     checkpoint = f"{root}/_checkpoint"
 
-    def restate(touched: DataFrame) -> None:
-        # a short list: at most one entry per calendar month
-        months = [r["m"] for r in touched.filter(F.col("posted_date").isNotNull())
-                  .select(F.trunc("posted_date", "month").alias("m")).distinct().collect()]
+    def restate(months: list) -> None:
+        months = [m for m in months if m is not None]
         if not months:
             return
-        stored = read_partitions(spark, lines_path, "batch", schemas.SETTLEMENT_LINES)
-        scope = stored.filter(F.trunc("posted_date", "month").isin(months))
-        fact = pf.monthly_sku_fact(scope, ads, costs, products).persist()
+        fact = pf.monthly_sku_fact(stored_lines(spark, lines_path, schemas.SETTLEMENT_LINES, months),
+                                   ads, costs, products).persist()
         for m in months:
             write_partition(fact.filter(F.col("month") == F.lit(m)), facts_path, "month", m.isoformat())
         fact.unpersist()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_partition(batch, lines_path, "batch", f"{batch_id:012d}")
-        restate(batch)
+        store_batch(batch, lines_path, batch_id)
+        restate(months_of(batch))
 
     current = _fingerprint(products, costs, ads).collect()
     previous = read_snapshot(spark, fp_path).collect() if list_commits(spark, fp_path) else []
     if sorted(map(tuple, previous)) != sorted(map(tuple, current)):
-        stored = read_partitions(spark, lines_path, "batch", schemas.SETTLEMENT_LINES)
-        if stored is not None:
-            restate(stored)
+        restate(months_of(stored_lines(spark, lines_path, schemas.SETTLEMENT_LINES)))
         write_snapshot(spark.createDataFrame(current, "input int, n bigint, h string"), fp_path)
 
     query = (settlement_stream(spark, landing, files_per_batch).writeStream

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+import re
+
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import profitability as pf
@@ -33,6 +37,29 @@ def test_ingest_restart_equals_one_run(spark, small_dir, tmp_path):
     out = ingest.ingest_settlement_reports(spark, landing, table, checkpoint)
     want = feeds.settlement_lines.dropDuplicates(["line_id"]).select(*ingest.INGESTED_COLUMNS)
     assert _same_bag(out, want)
+    assert not os.path.exists(f"{checkpoint}/state")
+
+
+def test_replayed_batch_changes_nothing_and_late_repeat_adds_nothing(spark, tmp_path):
+    table, columns = str(tmp_path / "lines"), "line_id long, posted_date date"
+    day = lambda month: dt.date(2024, month, 5)
+    for _ in range(2):
+        ingest.store_batch(spark.createDataFrame([(1, day(1)), (2, day(2)), (3, None)], columns), table, 0)
+    ingest.store_batch(spark.createDataFrame([(4, day(2))], columns), table, 1)
+    schema = spark.createDataFrame([], columns).schema
+    ids = lambda *args: sorted(r.line_id for r in ingest.stored_lines(spark, table, schema, *args).collect())
+    assert ids() == [1, 2, 3, 4]
+    assert ids([day(2).replace(day=1)]) == [2, 4]
+    assert ids([day(1).replace(day=1), None]) == [1, 3]
+    assert ids([day(2).replace(day=1)], 1) == [2]
+
+
+def test_only_touched_months_are_read(spark, tmp_path):
+    lines = spark.createDataFrame([(n, dt.date(2024, 1 + n % 12, 5)) for n in range(24)], "line_id long, posted_date date")
+    table = str(tmp_path / "lines")
+    ingest.store_batch(lines, table, 0)
+    plan = ingest.stored_lines(spark, table, lines.schema, [dt.date(2024, 3, 1)])._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*month#\d+ = ", plan), plan
 
 
 def test_fact_refresh_equals_rebuild(spark, small_dir, tmp_path):
