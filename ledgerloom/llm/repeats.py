@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.corpus import read_corpus, shuffle_width
+from ledgerloom.llm.corpus import read_corpus
 from ledgerloom.session import checkpointed
 
 GRAM = 24
@@ -39,6 +39,8 @@ GRAM = 24
 CHUNK = 1 << 16
 FIRST_BUCKETS = 8
 PACKING = "zstd", 9
+#: Bytes of text whose entries one part of an exchange answers, and shards that hold them.
+PART_BYTES, SHARDS_PER_PART = 16 << 20, 4
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -150,7 +152,8 @@ class Shard:
         for offset in range(0, 2 * length - GRAM, GRAM):
             content = mixed(content + self.hashes[np.minimum(self.first + offset, tail)])
         # 96 bits in all: the gram's upper 48, then the content's
-        self.names = (self.gram >> np.uint64(16) << np.uint64(16)) | (content >> np.uint64(48))
+        # smallest grams crowd near zero; mixed, they spread evenly over the parts of an exchange
+        self.names = (mixed(self.gram) >> np.uint64(16) << np.uint64(16)) | (content >> np.uint64(48))
         self.rests = (content >> np.uint64(16)).astype(np.uint32)
 
     def smallest_grams(self, passages: np.ndarray) -> np.ndarray:
@@ -237,6 +240,12 @@ class Shard:
         return found
 
 
+def exchange_size(n_bytes: int) -> tuple[int, int]:
+    """Number of parts and of shards for a corpus of ``n_bytes``."""
+    parts = -(-max(n_bytes, 1) // PART_BYTES)
+    return parts, parts * SHARDS_PER_PART
+
+
 def dealt(shard: int, parts: int, names: np.ndarray, rests: np.ndarray | None = None) -> pd.DataFrame:
     """Sorted entries of a shard, cut into ``parts`` ranges of their names."""
     bounds = np.array([(k << 64) // parts >> 16 << 16 for k in range(1, parts)], np.uint64)
@@ -285,10 +294,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     without an id come after all others. Ids are whole numbers. Other columns are
     ignored.
     """
-    spark = docs.sparkSession
-    parts = shuffle_width(spark)
-    n_shards = 2 * parts  # a shard's arrays take some 20 bytes for each byte of its texts
     given = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    # counted from the bytes, so that no task grows with the corpus: a shard's arrays take some 20 bytes for each of them
+    parts, n_shards = exchange_size(given.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     cuts = given.select(F.percentile_approx("id", [k / n_shards for k in range(1, n_shards)], 100 * n_shards)).first()[0]
     bounds = np.unique(np.array(cuts or [], np.int64))
     no_id = len(bounds) + 1  # the shard of rows without an id

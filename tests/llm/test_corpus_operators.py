@@ -7,6 +7,8 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from ledgerloom.llm import (corpus, decontamination, languages, licenses, packing, private_data, repeats, simhash,
@@ -70,6 +72,19 @@ def test_repeated_passages_match_brute_force(docs, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_shards_and_parts_stay_small():
+    assert repeats.exchange_size(0) == (1, 4)
+    parts, shards = repeats.exchange_size(6_000_000_000)
+    assert 6e9 / shards < 5e6 and 6e9 / parts < 20e6
+    # invented words
+    rng = random.Random(4)
+    text = " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(40_000)).encode()
+    packed = pd.DataFrame({"ids": [[1]], "sizes": [[len(text)]], "texts": [pa.compress(text, "zstd", asbytes=True)]})
+    sent = repeats.dealt(0, 20, *repeats.Shard(packed, 50).entries()[:2])
+    sizes = sent["names"].map(len)
+    assert len(sizes) == 20 and sizes.max() < 1.3 * sizes.mean()
+
+
 def test_refinement_sorts_like_python():
     codes = np.random.default_rng(3).integers(0, 3, 700).astype(np.uint8)
     raw = codes.tobytes() + b"\0" * 50
