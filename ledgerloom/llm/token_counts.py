@@ -9,7 +9,7 @@ further encoding.
 
 Tokens never run from a word into the spaces after it. So the counts at the ends
 of words are running sums over words, and the counts inside a word are the same
-wherever it stands; those are worked out when a question falls inside the word.
+wherever it stands; the pass over a word is made once and its result remembered.
 """
 
 from __future__ import annotations
@@ -56,9 +56,8 @@ class PrefixCounter:
         return found[2:] == list(pair)
 
     def _total(self, chunk: str) -> int:
-        """Tokens in a whole word with its leading spaces."""
-        # the library puts one space before what it encodes, unless that is empty
-        return len(self.library.encode(chunk[1:])) if len(chunk) > 1 else 1
+        """Tokens in a whole word with its leading spaces: the count at its last prefix."""
+        return self.state(chunk)[0][-1]
 
     def _state(self, chunk: str) -> tuple[list[int], list[int]]:
         return self._extended(chunk, [0], [0])

@@ -111,6 +111,17 @@ def test_token_counts_equal_the_library_at_every_prefix(docs, empty):
     assert token_counts.count_tokens(empty, path, 10).count() == 0
 
 
+def test_whole_counts_come_from_the_pass_over_prefixes():
+    with open(corpus.tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        counter = token_counts.PrefixCounter(file.read())
+    text = "An example, with  unusualwordsinside."
+    assert counter.measure(text, 4096) == (counter.counts(text)[-1], len(text))
+    assert counter.measure(text, 4096)[0] == len(counter.library.encode(text))
+    fresh = token_counts.PrefixCounter(counter.library.serialized_model_proto())
+    fresh.measure(text, 4096)
+    assert {token_counts.SPACE + "example", token_counts.SPACE * 2 + "unusualwordsinside"} <= set(fresh.states)
+
+
 def test_packing_loses_no_token_and_needs_no_padding(docs, empty):
     from tokenizers import Tokenizer
     path = corpus.tokenizer_file("word_bpe_49k.json")
