@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 
+from ledgerloom.operators import inventory as inv
 from ledgerloom.sources import inventory_files
 from ledgerloom.sources.sinks import write_files
 
@@ -34,3 +35,17 @@ def test_one_file_per_folder_with_the_bytes_of_sparks_writer(spark, tmp_path):
                    **inventory_files.KEEP_SPACES)
     extra = [f for f in (tmp_path / "tsv/ours").rglob("*") if f.is_file() and not f.name.startswith("part-")]
     assert not extra
+
+
+def test_continuity_reads_the_landed_files_once_and_checks_every_repeated_row(spark, tmp_path):
+    month = lambda m: dt.date(2024, m, 1)
+    item = ("X1", "B1", "SKU", "SELLABLE")
+    rows = [(1, month(1), *item, 0, 5), (1, month(2), *item, 5, 7), (1, month(2), *item, 4, 8), (1, month(3), *item, 7, 7),
+            (1, month(5), *item, 7, 7), (1, month(6), "X1", None, "SKU", "SELLABLE", 1, 1)]
+    columns = "seller_id long, month date, fnsku string, asin string, msku string, disposition string, " \
+              "starting_balance long, ending_balance long"
+    spark.createDataFrame(rows, columns).write.csv(str(tmp_path / "landed"))
+    found = inv.inventory_continuity(spark.read.schema(columns).csv(str(tmp_path / "landed")))
+    assert sorted((r["month"].month, r["starting_balance"], r["previous_closing"], r["continuous"]) for r in found.collect()) == [
+        (2, 4, 5, False), (2, 5, 5, True), (3, 7, 7, True), (3, 7, 8, False), (5, 7, 0, False)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
