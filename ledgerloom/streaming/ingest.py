@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from ledgerloom import schemas
 from ledgerloom.functions.dates import month_start
 from ledgerloom.operators import profitability as pf
-from ledgerloom.sources.sinks import read_partitions, read_snapshot, write_partition, write_snapshot, list_commits
+from ledgerloom.sources.sinks import (list_commits, read_partitions, read_snapshot, write_partition, write_partitions,
+                                      write_snapshot)
 
 INGESTED_COLUMNS = ["line_id", "seller_id", "settlement_id", "posted_date", "sku", "amount", "ingested_at"]
 
@@ -107,10 +108,8 @@ def refresh_sku_facts(spark: SparkSession, landing: str, root: str, ads: DataFra
         if not months:
             return
         fact = pf.monthly_sku_fact(stored_lines(spark, lines_path, schemas.SETTLEMENT_LINES, months),
-                                   ads, costs, products).persist()
-        for m in months:
-            write_partition(fact.filter(F.col("month") == F.lit(m)), facts_path, "month", m.isoformat())
-        fact.unpersist()
+                                   ads, costs, products)
+        write_partitions(fact, facts_path, "month", months)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store_batch(batch, lines_path, batch_id)
@@ -126,7 +125,6 @@ def refresh_sku_facts(spark: SparkSession, landing: str, root: str, ads: DataFra
              .foreachBatch(handle).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    facts = read_partitions(spark, facts_path, "month")
-    if facts is None:
-        return pf.monthly_sku_fact(spark.createDataFrame([], schemas.SETTLEMENT_LINES), ads, costs, products)
-    return facts
+    empty = pf.monthly_sku_fact(spark.createDataFrame([], schemas.SETTLEMENT_LINES), ads, costs, products)
+    facts = read_partitions(spark, facts_path, "month", empty.schema, inner=True)
+    return empty if facts is None else facts.select(*empty.columns)

@@ -9,6 +9,7 @@ import re
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import profitability as pf
+from ledgerloom.sources.sinks import read_partitions, write_partitions
 from ledgerloom.sources.tables import Feeds
 from ledgerloom.streaming import ingest
 
@@ -62,6 +63,17 @@ def test_only_touched_months_are_read(spark, tmp_path):
     assert re.search(r"PartitionFilters: \[[^\]]*month#\d+ = ", plan), plan
 
 
+def test_touched_months_are_replaced_together_and_others_stay(spark, tmp_path):
+    table, columns = str(tmp_path / "facts"), "month date, qty long"
+    march, april, may = (dt.date(2024, m, 1) for m in (3, 4, 5))
+    write_partitions(spark.createDataFrame([(march, 1), (april, 2), (may, 3)], columns), table, "month", [march, april, may])
+    # only April and May are replaced, and May has no rows any more
+    write_partitions(spark.createDataFrame([(march, 9), (april, 8), (april, 7)], columns), table, "month", [april, may])
+    schema = spark.createDataFrame([], columns).schema
+    found = read_partitions(spark, table, "month", schema, inner=True).select("month", "qty").collect()
+    assert sorted(map(tuple, found)) == [(march, 1), (april, 7), (april, 8)]
+
+
 def test_fact_refresh_equals_rebuild(spark, small_dir, tmp_path):
     feeds = Feeds(spark, small_dir)
     landing, facts = str(tmp_path / "landing"), str(tmp_path / "facts")
