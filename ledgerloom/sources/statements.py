@@ -1,7 +1,7 @@
 """Reading bank and card statement files as the institutions export them.
 
 Both readers run file by file on the executors: Spark's CSV reader or the
-binary-file source splits the work, and every field is parsed with column
+reader of whole files splits the work, and every field is parsed with column
 expressions, so nothing passes through the driver.
 """
 
@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.sources.whole_files import read_whole_files
+
 # Bank statement CSV header (cp932): operation date year, month and day,
 # operation time hour, minute and second, description, withdrawal amount,
 # deposit amount, balance and memo.
@@ -96,7 +98,7 @@ def read_card_statements(spark: SparkSession, path: str) -> DataFrame:
     ``_YYYYMM`` in the file name, the seller from a ``seller_id=<n>`` folder.
     """
     allow_cp932(spark)
-    files = spark.read.format("binaryFile").load(path)
+    files = read_whole_files(spark, path)
     text = files.select("path", _decoded(F.col("content")).alias("text"))
     lines = text.select("path", F.posexplode(F.split("text", r"\r?\n")).alias("line_no", "line"))
     fields = lines.withColumn("f", F.split(F.col("line"), ","))

@@ -12,6 +12,7 @@ import os
 
 from ledgerloom.sources import inventory_files as inv_files
 from ledgerloom.sources import statements as st
+from ledgerloom.sources.whole_files import read_whole_files
 
 BANK_HEADER = ",".join(st.BANK_HEADER)
 
@@ -109,3 +110,21 @@ def test_external_ledger_legs_card_types_and_payments(spark, tmp_path):
     assert got == [("1", dt.date(2024, 3, 1), "business", "credit", 1200, "charge"),
                    ("2", dt.date(2024, 3, 27), "business", "debit", 1200, "payment"),
                    ("3", dt.date(2024, 3, 28), "personal", "debit", 300, "refund")]
+
+
+def test_landed_files_are_read_by_the_tasks_as_spark_reads_them(spark, tmp_path):
+    # made up for the test: nested folders, hidden files, a folder that is no partition, an empty and a long file
+    files = {"seller_id=1/billing=202401/part-0.csv": "a\r\nb", "seller_id=1/_temporary/x.csv": "hidden",
+             "seller_id=2/billing=202402/part-0.csv": "", "seller_id=2/billing=202402/.part.crc": "hidden",
+             "seller_id=3/billing=202403/ü part.csv": "文具店\n" * 1_000_000}
+    for name, text in files.items():
+        _write(str(tmp_path / name), text, "utf-8")
+    found = read_whole_files(spark, str(tmp_path))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "binaryFile" not in plan and "MapInArrow" in plan
+    spark_own = spark.read.format("binaryFile").load(str(tmp_path)).select("path", "content")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, spark_own.collect()))
+    pieces = [r["content"] for r in read_whole_files(spark, str(tmp_path), by_line=True).filter("path LIKE '%seller_id=3%'")
+              .collect()]
+    assert len(pieces) == 2 and all(p.endswith(b"\n") for p in pieces)
+    assert sum(p.count("文具店\n".encode()) for p in pieces) == 1_000_000
