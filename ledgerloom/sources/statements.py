@@ -142,7 +142,9 @@ def read_statement_text(spark: SparkSession, path: str, since: str | None = None
     Lines dated before ``since`` (a statement can repeat the previous year's
     last days) are dropped. A ``seller_id=<n>`` folder gives the seller.
     """
-    lines = spark.read.text(path).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
+    text = F.regexp_replace(F.col("content").cast("string"), "^\ufeff", "")
+    lines = read_whole_files(spark, path, by_line=True).select(
+        F.explode(F.split(text, r"\r\n|\r|\n")).alias("line"), F.col("path").alias("file"))
     field = {name: F.regexp_extract("line", CHARGE_LINE, k) for k, name in enumerate(CHARGE_FIELDS, 1)}
     out = lines.filter(F.col("line").rlike(CHARGE_LINE)).select(
         F.nullif(F.regexp_extract("file", r"seller_id=([0-9]+)", 1), F.lit("")).cast("bigint").alias("seller_id"),
