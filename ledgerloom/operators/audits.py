@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,9 +126,11 @@ def profile(df: DataFrame, table_name: str, categories=()) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for f in fields:
         c, numeric = F.col(f.name), isinstance(f.dataType, NUMERIC)
+        # the sum of many long ids leaves the range of a long
+        summed = c.cast("decimal(20,0)") if isinstance(f.dataType, T.LongType) else c
         aggs += [F.count(c).alias(f"{f.name}__filled"),
                  F.min(c).cast("string").alias(f"{f.name}__min"), F.max(c).cast("string").alias(f"{f.name}__max"),
-                 (F.sum(c).cast("double") if numeric else F.first(nothing)).alias(f"{f.name}__sum"),
+                 (F.sum(summed).cast("double") if numeric else F.first(nothing)).alias(f"{f.name}__sum"),
                  (F.avg(c).cast("double") if numeric else F.first(nothing)).alias(f"{f.name}__mean")]
     figures = {"filled": "filled", "min": "min_value", "max": "max_value",
                "sum": "sum", "mean": "mean"}
@@ -137,22 +139,21 @@ def profile(df: DataFrame, table_name: str, categories=()) -> DataFrame:
                  *[F.col(f"{f.name}__{short}").alias(name) for short, name in figures.items()]) for f in fields])))
     stats = stats.withColumn("fill_rate", F.try_divide("filled", "rows"))
 
-    def value_counts(columns: dict) -> DataFrame:
-        pairs = df.select(F.inline(F.array(*[F.struct(F.lit(name).alias("column_name"), c.cast("string").alias("value"))
-                                             for name, c in columns.items()])))
-        return pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("value_count"))
-
-    # adding zero makes -0.0 and 0.0 one value
-    values = {f.name: F.col(f.name) + F.lit(0.0) if isinstance(f.dataType, (T.FloatType, T.DoubleType)) else F.col(f.name)
-              for f in fields}
-    distinct = value_counts(values).groupBy("column_name").agg(F.count("value").alias("distinct_values"))
-    stats = stats.join(distinct, "column_name", "left").withColumn("distinct_values", F.coalesce("distinct_values", F.lit(0)))
+    # adding zero makes -0.0 and 0.0 one value; categories show them as they are
     named = [f.name for f in fields if f.name in categories]
-    if named:
-        counts = value_counts({name: F.col(name) for name in named})
-        stats = stats.join(counts, "column_name", "left")
-    else:
-        stats = stats.withColumns({"value": F.lit(None).cast("string"), "value_count": F.lit(None).cast("bigint")})
+    values = {f.name: F.col(f.name) + F.lit(0.0) if isinstance(f.dataType, (T.FloatType, T.DoubleType))
+              and f.name not in named else F.col(f.name) for f in fields}
+    pairs = df.select(F.inline(F.array(*[F.struct(F.lit(name).alias("column_name"), c.cast("string").alias("value"))
+                                         for name, c in values.items()])))
+    counts = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("value_count"))
+    shown = F.col("column_name").isin(named)
+    counts = counts.groupBy("column_name", F.when(shown, F.col("value")).alias("shown")).agg(
+        F.count("value").alias("distinct_values"), F.sum(F.when(shown, F.col("value_count"))).alias("value_count"))
+    counts = counts.select("column_name", F.col("shown").alias("value"), "value_count",
+                           F.sum("distinct_values").over(Window.partitionBy("column_name")).alias("distinct_values"))
+    # Both sides are short but come from long scans, and a broadcast may wait for cores only for a limited time.
+    stats = stats.join(counts.hint("merge"), "column_name", "left").withColumn(
+        "distinct_values", F.coalesce("distinct_values", F.lit(0)))
     return stats.select("table_name", "column_name", "data_type", "rows", "filled", "fill_rate", "distinct_values",
                         "min_value", "max_value", "sum", "mean", "value", "value_count")
 

@@ -85,6 +85,13 @@ def test_a_column_profile_counts_every_category_value(spark):
     assert found["n", None]["sum"] == 4005 and found["kind", "v1"]["fill_rate"] == 89 / 90
 
 
+def test_a_column_profile_adds_up_ids_beyond_the_range_of_a_long(spark):
+    df = spark.createDataFrame([(2**62, "a"), (2**62, "b"), (2**62 - 1, None)], "id long, kind string")
+    profile = au.profile(df, "t", ["kind"])
+    assert [(r["sum"], r["distinct_values"]) for r in profile.collect() if r["column_name"] == "id"] == [(3.0 * 2**62, 2)]
+    assert "Broadcast" not in profile._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_column_profile_counts_distinct_values_exactly(spark):
     df = spark.range(50_000).selectExpr("id", "id % 49999 as nearly", "if(id % 2 = 0, 0.0D, -0.0D) as zero",
                                         "cast(null as string) as nothing")
