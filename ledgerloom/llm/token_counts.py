@@ -41,14 +41,18 @@ class PrefixCounter:
             if not (self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_byte(i)):
                 piece = self.library.id_to_piece(i)
                 self.pieces.add(piece)
-                if len(piece) > 1:
-                    sizes.setdefault(piece[-2:], set()).add(len(piece))
-        #: by last two characters, the lengths that a longer piece may have, longest first
-        self.sizes = {ending: sorted(found, reverse=True) for ending, found in sizes.items()}
+                if len(piece) > 2:
+                    sizes.setdefault(piece[-3:], set()).add(len(piece))
+        self.longer = {ending: sorted(found, reverse=True) for ending, found in sizes.items()}
+        self.sizes = WordCache(self._sizes)
         self.adjacent = WordCache(self._adjacent)
         self.states = WordCache(self._state, 50_000)
         self.total = WordCache(self._total)
 
+    def _sizes(self, ending: str) -> tuple[int, ...]:
+        """By up to three last characters, the lengths that a piece of several characters may have, longest first."""
+        return (*self.longer.get(ending, ()), *([2] if len(ending) > 1 and ending[-2:] in self.pieces else []))
+
     def _adjacent(self, pair: tuple[str, str]) -> bool:
         """Whether the second token may follow the first: together they encode as just these two."""
         # a line break is no piece, so nothing before it takes part in the merges behind it
@@ -72,10 +76,10 @@ class PrefixCounter:
         """Carry the counts on from the prefix that they cover to the whole chunk."""
         pieces, adjacent, sizes = self.pieces, self.adjacent, self.sizes
         for end in range(len(counts), len(chunk) + 1):
-            for size in sizes.get(chunk[end - 2:end], ()) if end > 1 else ():
+            for size in sizes[chunk[end - 3 if end > 3 else 0:end]]:
                 start = end - size
                 if start >= 0 and (token := chunk[start:end]) in pieces and (
-                        not last[start] or adjacent[chunk[start - last[start]:start], token]):
+                        not (before := last[start]) or adjacent[chunk[start - before:start], token]):
                     counts.append(counts[start] + 1)
                     last.append(size)
                     break
