@@ -110,22 +110,27 @@ def ad_cost_by_sku(ads: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def settlement_sku_pivot(lines: DataFrame) -> DataFrame:
-    """Settlement lines pivoted by posted month and SKU."""
-    d = distinct_lines(lines).filter(F.col("sku").isNotNull() & F.col("posted_date").isNotNull())
+    """Settlement lines pivoted by posted month and SKU.
+
+    A line adds to one of the sums at most; lines that add to none, such as
+    shipping, are left out.
+    """
     tt, at, ad = F.col("transaction_type"), F.col("amount_type"), F.col("amount_description")
-    principal = (tt == "Order") & (at == "ItemPrice") & (ad == "Principal")
+    order, price = tt == "Order", (tt == "Order") & (at == "ItemPrice")
+    sums = {"sales": price & (ad == "Principal"), "tax": price & (ad == "Tax"), "fees": order & (at == "ItemFees"),
+            "points": order & (at == "Points"), "promotions": order & (at == "Promotion"), "refunds": tt == "Refund"}
+    number = {name: k for k, name in enumerate(sums)}
+    # types become numbers before repeats are dropped, so that their text does not cross the network
+    d = distinct_lines(lines.select(
+        "line_id", "seller_id", month_start("posted_date").alias("month"), "sku", "amount", "quantity_purchased",
+        F.coalesce(*[F.when(cond, number[name]) for name, cond in sums.items()]).alias("_sum"))
+        .filter("sku is not null and month is not null and _sum is not null"))
 
-    def s(cond, col="amount"):
-        return F.coalesce(F.sum(F.when(cond, F.col(col))), F.lit(0)).cast("bigint")
+    def s(name, col="amount"):
+        return F.coalesce(F.sum(F.when(F.col("_sum") == number[name], F.col(col))), F.lit(0)).cast("bigint")
 
-    return d.groupBy("seller_id", month_start("posted_date").alias("month"), "sku").agg(
-        s(principal, "quantity_purchased").alias("qty"),
-        s(principal).alias("sales"),
-        s((tt == "Order") & (at == "ItemPrice") & (ad == "Tax")).alias("tax"),
-        s((tt == "Order") & (at == "ItemFees")).alias("fees"),
-        s((tt == "Order") & (at == "Points")).alias("points"),
-        s((tt == "Order") & (at == "Promotion")).alias("promotions"),
-        s(tt == "Refund").alias("refunds"))
+    return d.groupBy("seller_id", "month", "sku").agg(
+        s("sales", "quantity_purchased").alias("qty"), *[s(name).alias(name) for name in sums])
 
 
 def with_unit_costs(pivot: DataFrame, products: DataFrame, costs: DataFrame) -> DataFrame:
@@ -143,7 +148,8 @@ def with_unit_costs(pivot: DataFrame, products: DataFrame, costs: DataFrame) ->
 
 def monthly_sku_fact(lines: DataFrame, ads: DataFrame, costs: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly per-SKU settlement pivot with ad cost and four profit levels."""
-    out = with_unit_costs(settlement_sku_pivot(lines), products, costs).join(
+    sold = settlement_sku_pivot(lines).filter((F.col("qty") > 0) | (F.col("sales") != 0))
+    out = with_unit_costs(sold, products, costs).join(
         ad_cost_by_sku(ads, products), ["seller_id", "month", "sku"], "left")
     out = out.withColumn("ad_cost", F.coalesce("ad_cost", F.lit(0.0))).withColumn(
         "unit_cost", F.coalesce("unit_cost", F.lit(0.0)))
@@ -153,7 +159,6 @@ def monthly_sku_fact(lines: DataFrame, ads: DataFrame, costs: DataFrame, product
         .withColumn("net_profit", F.col("gross_profit_after_fees") + F.col("points") + F.col("promotions")
                     - F.col("ad_cost")) \
         .withColumn("net_profit_after_refund", F.col("net_profit") + F.col("refunds"))
-    out = out.filter((F.col("qty") > 0) | (F.col("sales") != 0))
     return out.select("seller_id", "month", "sku", "qty", "sales", "tax", "fees", "points", "promotions",
                       "refunds", "ad_cost", "unit_cost", "gross_profit", "gross_profit_after_fees",
                       "net_profit", "net_profit_after_refund")

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from ledgerloom.plans import journal, reconciliation, statements
+from ledgerloom.plans import journal, profitability, reconciliation, statements
 
 FEEDS = ["settlement_lines", "bank_lines", "card_lines", "agency_lines", "manual_entries", "inventory_events",
          "products", "cost_history"]
@@ -34,3 +34,10 @@ def test_no_cartesian_or_unpartitioned_window(spark, small_dir, job):
     plan = _plan(job(spark, small_dir))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert not re.search(r"Window \[[^\n]*\], \[\], \[", plan), "window without a partition key"
+
+
+def test_sku_fact_moves_no_descriptions_and_only_what_was_sold(spark, small_dir):
+    plan = _plan(profitability.monthly_sku_fact(spark, small_dir))
+    assert not re.search(r"first\((transaction|amount)_(type|description)", plan), plan
+    # a plan reads from the bottom up: rows without sales are gone before costs are joined and chosen
+    assert plan.index("max_by(") < plan.index("Filter ((qty#"), plan

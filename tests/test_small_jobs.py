@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 
@@ -166,3 +167,40 @@ def test_consecutive_ids_have_no_gaps_across_partitions(spark):
     out = ids.assign_consecutive(df, ["k", "old_id"], 1000, partitions=7).collect()
     pairs = sorted((r["k"], r["old_id"], r["new_id"]) for r in out)
     assert [p[2] for p in pairs] == list(range(1001, 1501))
+
+
+def test_sku_fact_of_odd_lines(spark):
+    ts, day, month = dt.datetime(2024, 3, 20, 9, 0), dt.date(2024, 3, 5), dt.date(2024, 3, 1)
+
+    def line(n, sku, kind, amount, quantity=None, seller=1, posted=day):
+        return (n, seller, 100, day, day, day, posted, sku, *kind, amount, quantity, ts)
+
+    sale, fee = ("Order", "ItemPrice", "Principal"), ("Order", "ItemFees", "Commission")
+    rows = [
+        line(1, "A", sale, 1000, 2), line(1, "A", sale, 1000, 2),  # the line landed twice
+        line(2, "A", fee, -150), line(3, "A", ("Order", "ItemPrice", None), 70), line(4, "A", ("Refund", None, None), -300, 1),
+        line(5, "A", ("Order", "ItemPrice", "Shipping"), 500, 2),  # in no sum
+        line(6, "B", fee, -20), line(7, "C", ("Order", "ItemPrice", "Shipping"), 500, 1),  # nothing sold
+        line(8, None, sale, 900, 1), line(9, "A", sale, 900, 1, posted=None),
+        line(10, "A", sale, 80, 1, seller=None), line(11, "", sale, 60, None),
+    ]
+    products = [(1, 1, "A", "X1"), (2, 1, "A2", "X1"), (3, 1, "", None)]
+    costs = [(1, dt.date(2024, 1, 1), dt.date(2024, 3, 9), Decimal(100)), (1, dt.date(2024, 3, 10), None, Decimal(120))]
+    ads = [(day, 1, "X1", "A2", Decimal("10.50")), (day, 1, "X1", None, Decimal("0.25")), (day, None, "X1", "A", Decimal(7))]
+
+    def table(name, rows, *columns):
+        schema = schemas.FEEDS[name]
+        whole = [tuple(dict(zip(columns, r)).get(c) for c in schema.names) for r in rows]
+        return spark.createDataFrame(whole, schema)
+
+    fact = pf.monthly_sku_fact(
+        spark.createDataFrame(rows, schemas.SETTLEMENT_LINES),
+        table("ads", ads, "report_date", "seller_id", "advertised_asin", "advertised_sku", "ad_cost"),
+        table("cost_history", costs, "product_id", "effective_start_date", "effective_end_date", "standard_cost"),
+        table("products", products, "id", "seller_id", "sku", "asin"))
+    found = {(r.seller_id, r.sku): r for r in fact.collect()}
+    assert set(found) == {(1, "A"), (None, "A"), (1, "")} and fact.count() == 3
+    a = found[1, "A"]
+    assert (a.month, a.qty, a.sales, a.tax, a.fees, a.points, a.promotions, a.refunds) == (month, 2, 1000, 0, -150, 0, 0, -300)
+    assert (a.ad_cost, a.unit_cost, a.net_profit_after_refund) == (10.75, 120.0, 1000 - 240 - 150 - 10.75 - 300)
+    assert (found[None, "A"].ad_cost, found[None, "A"].unit_cost, found[1, ""].qty) == (0.0, 0.0, 0)
