refresh_sku_facts_incremental: each month is restated once a run

Symptom: On 0.08 GB of input the job read 17.0 million rows and wrote 490 MB of shuffle.
Evidence: Every micro-batch was read a second time for its months, and rebuilt months that the next batch rebuilt again, each time with all ads.
Fix: Batches are only stored; the touched months come from folder names and are rebuilt once after the stream, one year per job, with the ads of those months. The last batch in the fact is noted, so a stopped run is made up for by the next one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1318 -> 1036 s, shuffle 6.01 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 3.15 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 503 -> 436 MB; at 6 GB of input CPU 5750 -> 3675 s, shuffle 39.31 -> 22.48 GB, spill 3.09 -> 2.77 GB, read 26.11 -> 19.25 GB, longest task 34 -> 35 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1526 -> 956 s, shuffle 6.18 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 3.13 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 503 -> 403 MB.

@@ -183,6 +183,14 @@ def list_partitions(spark: SparkSession, table_path: str, prefix: str) -> list[s
                   and list_commits(spark, f"{table_path}/{n}"))
 
 
+def inner_partitions(spark: SparkSession, table_path: str, column: str) -> list[str | None]:
+    """Values of the partition column in the latest version of a table, NULL as None."""
+    fs, jpath = _fs(spark, snapshot_path(spark, table_path))
+    names = [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
+    values = [n.removeprefix(f"{column}=") for n in names if n.startswith(f"{column}=")]
+    return [None if v == _NO_VALUE else v for v in values]
+
+
 def write_partition(df: DataFrame, table_path: str, column: str, value, partition_by=None) -> str:
     """Replace one partition ``column=value`` of a partitioned snapshot table."""
     return write_snapshot(df, f"{table_path}/{column}={value}", partition_by)

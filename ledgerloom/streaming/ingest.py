@@ -8,6 +8,9 @@ loss or repeats.
 
 from __future__ import annotations
 
+import datetime as dt
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,8 +18,8 @@ from pyspark.sql import types as T
 from ledgerloom import schemas
 from ledgerloom.functions.dates import month_start
 from ledgerloom.operators import profitability as pf
-from ledgerloom.sources.sinks import (list_commits, read_partitions, read_snapshot, write_partition, write_partitions,
-                                      write_snapshot)
+from ledgerloom.sources.sinks import (inner_partitions, list_commits, list_partitions, read_partitions, read_snapshot,
+                                      write_partition, write_partitions, write_snapshot)
 
 INGESTED_COLUMNS = ["line_id", "seller_id", "settlement_id", "posted_date", "sku", "amount", "ingested_at"]
 
@@ -52,6 +55,12 @@ def stored_lines(spark: SparkSession, path: str, columns: T.StructType, months:
     return stored.select(*columns.names)
 
 
+def stored_months(spark: SparkSession, path: str, batches: list[str]) -> list[dt.date]:
+    """Months of the dated lines in these batches, taken from folder names without reading a line."""
+    names = {name for b in batches for name in inner_partitions(spark, f"{path}/{b}", "month")}
+    return sorted(dt.date.fromisoformat(name) for name in names if name is not None)
+
+
 def ingest_settlement_reports(spark: SparkSession, landing: str, table: str, checkpoint: str,
                               files_per_batch: int = 8) -> DataFrame:
     """Append each newly landed settlement line once to the settlement table.
@@ -93,38 +102,40 @@ def refresh_sku_facts(spark: SparkSession, landing: str, root: str, ads: DataFra
                       costs: DataFrame, files_per_batch: int = 8) -> DataFrame:
     """Keep the monthly SKU fact current as settlement lines land.
 
-    Each micro-batch is first stored by month under its batch id (a replay
-    replaces that batch, never adds to it). The months it touches are then
-    rebuilt from their stored lines, without reading other months, and written
-    as new versions of those month partitions, so late lines restate their months and the table always
-    equals a full rebuild. When products, costs or ads changed since the last
-    run, every month is rebuilt first, whether or not new files have landed.
+    Each micro-batch is only stored, by month under its batch id (a replay
+    replaces that batch, never adds to it). Once all that landed is stored, the
+    months it touches are rebuilt once from their stored lines, without reading
+    other months, and written as new versions of those month partitions, so
+    late lines restate their months and the table always equals a full rebuild.
+    A job rebuilds one year at most, so its tasks do not grow with the history.
+    The last batch in the fact is noted after that, so a run that stops midway
+    leaves its months to the next one. When products, costs or ads changed since
+    the last run, every month is rebuilt, whether or not new files have landed.
     """
     lines_path, facts_path, fp_path = f"{root}/lines", f"{root}/facts", f"{root}/static_fingerprint"
-    checkpoint = f"{root}/_checkpoint"
+    checkpoint, last_path = f"{root}/_checkpoint", f"{root}/last_batch"
 
-    def restate(months: list) -> None:
-        months = [m for m in months if m is not None]
-        if not months:
-            return
-        fact = pf.monthly_sku_fact(stored_lines(spark, lines_path, schemas.SETTLEMENT_LINES, months),
-                                   ads, costs, products)
-        write_partitions(fact, facts_path, "month", months)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store_batch(batch, lines_path, batch_id)
-        restate(months_of(batch))
+    query = (settlement_stream(spark, landing, files_per_batch).writeStream
+             .foreachBatch(lambda batch, batch_id: store_batch(batch, lines_path, batch_id))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
 
     current = _fingerprint(products, costs, ads).collect()
     previous = read_snapshot(spark, fp_path).collect() if list_commits(spark, fp_path) else []
-    if sorted(map(tuple, previous)) != sorted(map(tuple, current)):
-        restate(months_of(stored_lines(spark, lines_path, schemas.SETTLEMENT_LINES)))
+    changed = sorted(map(tuple, previous)) != sorted(map(tuple, current))
+    last = read_snapshot(spark, last_path).first()["batch"] if list_commits(spark, last_path) else ""
+    batches = list_partitions(spark, lines_path, "batch")
+    new = [b for b in batches if b > last]
+    months = stored_months(spark, lines_path, batches if changed else new)
+    for _, year in groupby(months, key=lambda month: month.year):
+        restated = list(year)
+        fact = pf.monthly_sku_fact(stored_lines(spark, lines_path, schemas.SETTLEMENT_LINES, restated),
+                                   ads.filter(month_start("report_date").isin(restated)), costs, products)
+        write_partitions(fact, facts_path, "month", restated)
+    if changed:
         write_snapshot(spark.createDataFrame(current, "input int, n bigint, h string"), fp_path)
-
-    query = (settlement_stream(spark, landing, files_per_batch).writeStream
-             .foreachBatch(handle).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    if new:
+        write_snapshot(spark.createDataFrame([(new[-1],)], "batch string"), last_path)
     empty = pf.monthly_sku_fact(spark.createDataFrame([], schemas.SETTLEMENT_LINES), ads, costs, products)
     facts = read_partitions(spark, facts_path, "month", empty.schema, inner=True)
     return empty if facts is None else facts.select(*empty.columns)

@@ -6,10 +6,11 @@ import datetime as dt
 import os
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import profitability as pf
-from ledgerloom.sources.sinks import read_partitions, write_partitions
+from ledgerloom.sources.sinks import list_commits, list_partitions, read_partitions, write_partitions
 from ledgerloom.sources.tables import Feeds
 from ledgerloom.streaming import ingest
 
@@ -85,3 +86,31 @@ def test_fact_refresh_equals_rebuild(spark, small_dir, tmp_path):
     out = ingest.refresh_sku_facts(spark, landing, facts, files_per_batch=2, **static)
     want = pf.monthly_sku_fact(feeds.settlement_lines, feeds.ads, feeds.cost_history, feeds.products)
     assert _same_bag(out.select(*want.columns), want)
+
+
+def test_each_month_is_restated_once_a_run_and_after_a_stop(spark, small_dir, tmp_path, monkeypatch):
+    feeds = Feeds(spark, small_dir)
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "facts")
+    static = dict(ads=feeds.ads, products=feeds.products, costs=feeds.cost_history)
+    first, rest = _split(feeds)
+    versions = lambda: {m: len(list_commits(spark, f"{root}/facts/{m}")) for m in list_partitions(spark, f"{root}/facts", "month")}
+    first.repartition(3).write.parquet(landing)  # every batch touches most months
+    ingest.refresh_sku_facts(spark, landing, root, files_per_batch=1, **static)
+    before = versions()
+    assert set(before.values()) == {1}
+
+    def stop(*_):
+        raise OSError("no space left")
+
+    rest.repartition(2).write.mode("append").parquet(landing)
+    with monkeypatch.context() as m:
+        m.setattr(ingest, "write_partitions", stop)
+        with pytest.raises(OSError):
+            ingest.refresh_sku_facts(spark, landing, root, **static)
+    out = ingest.refresh_sku_facts(spark, landing, root, **static)  # nothing new has landed
+    want = pf.monthly_sku_fact(feeds.settlement_lines, feeds.ads, feeds.cost_history, feeds.products)
+    assert _same_bag(out.select(*want.columns), want)
+    after = versions()
+    assert any(after[m] == n for m, n in before.items()) and max(after.values()) == 2
+    ingest.refresh_sku_facts(spark, landing, root, **static)
+    assert versions() == after
