explain_profit_change: the SKU fact is no longer doubled to compare months

Symptom: On 0.08 GB of input the job wrote 330 MB of shuffle, four times what it reads.
Evidence: 249 MB went into the monthly SKU fact, 178 MB since its lines became narrower. The other 81 MB came from comparing months: each fact row was copied to the next month, grouped with all its amounts, and shuffled again to find the months in which the seller sold anything.
Fix: A window per SKU gives each row the month before. Only SKUs that sold nothing in the following month are looked up in the seller's months, with one amount each.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 750 -> 616 s, shuffle 3.28 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 503 -> 570 MB; at 6 GB of input CPU 2884 -> 2074 s, shuffle 20.85 -> 13.71 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 2.28 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 642 -> 612 MB; with hot keys, at 1 GB of input CPU 693 -> 617 s, shuffle 3.31 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 503 -> 570 MB.

@@ -259,28 +259,32 @@ def explain_profit_change(fact: DataFrame) -> DataFrame:
     ``fact`` is the monthly SKU fact. The volume effect is what selling more or
     less at last month's profit per unit would have changed; each other effect is
     the change of its amount beyond volume. A SKU without sales the month before
-    has a volume effect only. Rows are returned for months in which the seller
-    sold anything. Each fact row stands for itself and, as what came before, for
-    the next month, so rows are grouped and the fact is not joined to itself.
+    has a volume effect only, and so has one that sold nothing since. Rows are
+    returned for months in which the seller sold anything; only SKUs without
+    sales in the month have to be looked up for that.
     """
-    names = list(PROFIT_EFFECTS)
-    values = fact.select("seller_id", "month", "sku", F.col("qty").cast("double").alias("qty"),
-                         F.col("net_profit_after_refund").alias("profit"),
-                         *[amount().alias(name) for name, (_, amount) in PROFIT_EFFECTS.items()])
-    twice = values.select("seller_id", "sku", F.inline(F.array(*[
-        F.struct(F.add_months("month", later).alias("month"),
-                 *[(F.col(c) if later == step else F.lit(0.0)).alias(f"{c}_{1 - step}")
-                   for step in (0, 1) for c in ("qty", "profit", *names)]) for later in (0, 1)])))
-    both = twice.groupBy("seller_id", "month", "sku").agg(
-        *[F.sum(f"{c}_{step}").alias(f"{c}_{step}") for step in (0, 1) for c in ("qty", "profit", *names)])
-    change = F.col("profit_1") - F.col("profit_0")
-    had, growth = F.col("qty_0") != 0, F.try_divide(F.col("qty_1"), F.col("qty_0"))
-    out = both.join(fact.select("seller_id", "month").distinct(), ["seller_id", "month"], "left_semi")
+    keys = ["seller_id", "month", "sku"]
+    values = fact.filter("seller_id is not null").select(
+        *keys, F.col("qty").cast("double").alias("qty"), F.col("net_profit_after_refund").alias("profit"),
+        *[amount().alias(name) for name, (_, amount) in PROFIT_EFFECTS.items()])
+    by_sku = Window.partitionBy("seller_id", "sku").orderBy("month")  # a row per month
+    follows = F.lag("month").over(by_sku) == F.add_months("month", -1)
+    both = values.select("*", *[F.when(follows, F.lag(c).over(by_sku)).otherwise(0.0).alias(f"{c}_0")
+                                for c in ("qty", "profit", *PROFIT_EFFECTS)])
+    change = F.col("profit") - F.col("profit_0")
+    had, growth = F.col("qty_0") != 0, F.try_divide(F.col("qty"), F.col("qty_0"))
     effects = {"profit_change": change,
                "volume_effect": F.when(had, F.col("profit_0") * growth - F.col("profit_0")).otherwise(change)}
     for name, (sign, _) in PROFIT_EFFECTS.items():
-        effects[name] = F.when(had, sign * (F.col(f"{name}_1") - F.col(f"{name}_0") * growth)).otherwise(0.0)
-    return out.select("seller_id", "month", "sku", *[F.round(value, 6).alias(name) for name, value in effects.items()])
+        effects[name] = F.when(had, sign * (F.col(name) - F.col(f"{name}_0") * growth)).otherwise(0.0)
+    sold = both.select(*keys, *[F.round(value, 6).alias(name) for name, value in effects.items()])
+
+    following, lost = F.add_months("month", 1), F.round(-F.col("profit"), 6)
+    ended = values.select(*keys, "profit", F.lead("month").over(by_sku).alias("_next")).filter(
+        F.col("_next").isNull() | (F.col("_next") != following)).select("seller_id", following.alias("month"), "sku", "profit")
+    unsold = ended.join(fact.select("seller_id", "month"), ["seller_id", "month"], "left_semi").select(
+        *keys, lost.alias("profit_change"), lost.alias("volume_effect"), *[F.lit(0.0).alias(name) for name in PROFIT_EFFECTS])
+    return sold.unionByName(unsold)
 
 
 def bridge_sku_profit(fact: DataFrame, legs: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from ledgerloom.operators.profitability import explain_profit_change
 from ledgerloom.plans import journal, profitability, reconciliation, statements
 
 FEEDS = ["settlement_lines", "bank_lines", "card_lines", "agency_lines", "manual_entries", "inventory_events",
@@ -41,3 +42,10 @@ def test_sku_fact_moves_no_descriptions_and_only_what_was_sold(spark, small_dir)
     assert not re.search(r"first\((transaction|amount)_(type|description)", plan), plan
     # a plan reads from the bottom up: rows without sales are gone before costs are joined and chosen
     assert plan.index("max_by(") < plan.index("Filter ((qty#"), plan
+
+
+def test_profit_change_does_not_double_the_fact(spark):
+    fact = spark.createDataFrame([], "seller_id long, month date, sku string, qty long, sales long, fees long, points long, "
+                                     "promotions long, refunds long, ad_cost double, unit_cost double, net_profit_after_refund double")
+    plan = _plan(explain_profit_change(spark.createDataFrame(fact.rdd, fact.schema)))
+    assert "Window" in plan and "Generate" not in plan, plan

@@ -204,3 +204,20 @@ def test_sku_fact_of_odd_lines(spark):
     assert (a.month, a.qty, a.sales, a.tax, a.fees, a.points, a.promotions, a.refunds) == (month, 2, 1000, 0, -150, 0, 0, -300)
     assert (a.ad_cost, a.unit_cost, a.net_profit_after_refund) == (10.75, 120.0, 1000 - 240 - 150 - 10.75 - 300)
     assert (found[None, "A"].ad_cost, found[None, "A"].unit_cost, found[1, ""].qty) == (0.0, 0.0, 0)
+
+
+def test_profit_change_of_gaps_returns_and_unknown_sellers(spark):
+    month = lambda m: dt.date(2024, m, 1)
+    columns = ("seller_id long, month date, sku string, qty long, sales long, fees long, points long, promotions long, "
+               "refunds long, ad_cost double, unit_cost double, net_profit_after_refund double")
+    fact = spark.createDataFrame([
+        (1, month(1), "A", 2, 200, -20, 0, 0, 0, 10.0, 30.0, 110.0), (1, month(2), "A", 4, 300, -40, 0, 0, -50, 10.0, 30.0, 80.0),
+        (1, month(4), "A", 1, 100, 0, 0, 0, 0, 0.0, 0.0, 100.0),  # nothing of the seller in March and May
+        (1, month(1), "B", 0, 50, 0, 0, 0, 0, 0.0, 0.0, 50.0),  # sales without a quantity, then none
+        (1, month(1), "C", 0, 5, 0, 0, 0, 0, 0.0, 0.0, 5.0), (1, month(2), "C", 1, 9, 0, 0, 0, 0, 0.0, 0.0, 9.0),
+        (None, month(1), "A", 1, 7, 0, 0, 0, 0, 0.0, 0.0, 7.0)], columns)
+    found = {(r.month.month, r.sku): tuple(r)[3:] for r in pf.explain_profit_change(fact).collect()}
+    assert found == {
+        (1, "A"): (110.0, 110.0, 0, 0, 0, 0, 0), (1, "B"): (50.0, 50.0, 0, 0, 0, 0, 0), (1, "C"): (5.0, 5.0, 0, 0, 0, 0, 0),
+        (2, "A"): (-30.0, 110.0, -100.0, 0, 0, 10.0, -50.0), (2, "B"): (-50.0, -50.0, 0, 0, 0, 0, 0),
+        (2, "C"): (4.0, 4.0, 0, 0, 0, 0, 0), (4, "A"): (100.0, 100.0, 0, 0, 0, 0, 0)}
